@@ -119,7 +119,12 @@ def training_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def find_cases_job(spark: SparkSession, root: str) -> DataFrame:
     """Training rows matching the analysts' case conditions."""
-    train = training_rows(spark, root)
+    return find_cases(training_rows(spark, root))
+
+
+def find_cases(train: DataFrame) -> DataFrame:
+    """Rows with viscosity > 0.22, minutes since cleaning < 360, target spread < 2 and
+    storage above 11565 minutes (all strict; a null drops the row)."""
     cond = (
         (F.col("viscosity") > 0.22) & (F.col("minutes_since_clean") < 360) & (F.col("target_stddev") < 2)
         & (F.col("storage_minutes") > 11565) & (F.col("storage_minutes") > 345)
@@ -130,7 +135,11 @@ def find_cases_job(spark: SparkSession, root: str) -> DataFrame:
 
 def row_at_job(spark: SparkSession, root: str, n: int = 655) -> DataFrame:
     """The training row at 0-based position ``n`` (none when there are n or fewer)."""
-    train = training_rows(spark, root)
+    return row_at(training_rows(spark, root), n)
+
+
+def row_at(train: DataFrame, n: int = 655) -> DataFrame:
+    """The row at 0-based ``position`` n of ordered training rows."""
     return train.where(F.col("position") == n).select(
         "site", "bucket", "position", "target", "label", *MODEL_FEATURES
     )
