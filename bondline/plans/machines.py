@@ -153,29 +153,43 @@ def blade_life(tables: PlantTables, machines=PAPER_MACHINES, window: StudyWindow
     return minutes_since_events(machine_spine(tables, machines, window), blade_marks(tables, machines), MKEYS, clamp=False)
 
 
-def paper_machine_lot_state(
-    tables: PlantTables, machines=PAPER_MACHINES, window: StudyWindow = DEFAULT_WINDOW, extra=("pct_euc",)
-) -> DataFrame:
-    """Every lot record with its machine's filled state and blade clocks at the made bucket."""
-    lots = lot_log(tables, machines, window)
+def machine_series(tables: PlantTables, machines=PAPER_MACHINES, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Per (site, machine, bucket) with any reading or clock event: measure means and
+    the latest creper change time and blade-change bucket placed there."""
     means = machine_bucket_means(tables, machines, window)
     clocks = (
         creper_changes(tables, machines).withColumnRenamed("event_ts", "_creper_ts")
         .unionByName(blade_marks(tables, machines).withColumnRenamed("event_ts", "_blade_ts"), allowMissingColumns=True)
-        .groupBy(*MKEYS, "bucket").agg(F.max("_creper_ts").alias("_creper_ts"), F.max("_blade_ts").alias("_blade_ts"))
     )
     series = means.unionByName(clocks, allowMissingColumns=True)
-    measure_cols = list(PROCESS_MEASURES) + list(LAB_MEASURES)
-    series = series.groupBy(*MKEYS, "bucket").agg(*[F.max(c).alias(c) for c in measure_cols + ["_creper_ts", "_blade_ts"]])
-    probes = lots.select(*MKEYS, F.col("made_bucket").alias("bucket"))
-    state = asof_latest(probes, series, MKEYS, measure_cols + ["_creper_ts", "_blade_ts"])
-    state = state.select(
-        *MKEYS,
-        F.col("bucket").alias("made_bucket"),
-        *measure_cols,
+    return series.groupBy(*MKEYS, "bucket").agg(*[F.max(c).alias(c) for c in MEASURE_COLUMNS + ["_creper_ts", "_blade_ts"]])
+
+
+MEASURE_COLUMNS = list(PROCESS_MEASURES) + list(LAB_MEASURES)
+
+
+def filled_state(series: DataFrame, probes: DataFrame) -> DataFrame:
+    """Machine state at each probe bucket: measures carried forward, pct_unrefined and blade clocks."""
+    state = asof_latest(probes, series, MKEYS, MEASURE_COLUMNS + ["_creper_ts", "_blade_ts"])
+    return state.select(
+        *MKEYS, "bucket", *MEASURE_COLUMNS,
         (100 - F.col("pct_refined") - F.col("pct_broke")).alias("pct_unrefined"),
         clamp_min(minutes_between("_creper_ts", "bucket")).alias("minutes_since_creper_change"),
         minutes_between("_blade_ts", "bucket").alias("blade_life_minutes"),
     )
+
+
+def machine_state_grid(tables: PlantTables, machines=PAPER_MACHINES, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Filled paper-machine state on every grid bucket of every mill and machine."""
+    return filled_state(machine_series(tables, machines, window), machine_spine(tables, machines, window))
+
+
+def paper_machine_lot_state(
+    tables: PlantTables, machines=PAPER_MACHINES, window: StudyWindow = DEFAULT_WINDOW, extra=("pct_euc",)
+) -> DataFrame:
+    """Every lot record with its machine's filled state and blade clocks at the made bucket."""
+    lots = lot_log(tables, machines, window)
+    probes = lots.select(*MKEYS, F.col("made_bucket").alias("bucket"))
+    state = filled_state(machine_series(tables, machines, window), probes).withColumnRenamed("bucket", "made_bucket")
     joined = lots.join(state, [*MKEYS, "made_bucket"], "left")
     return joined.select(*MKEYS, "lot", "made_bucket", "origin", "reading_id", "prod_code", *STATE_COLUMNS, *extra)

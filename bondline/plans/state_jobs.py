@@ -213,6 +213,12 @@ def paper_machine_lot_state_job(spark: SparkSession, root: str) -> DataFrame:
     return commit_and_read(state, state_folder(spark, root) + "/paper_machine_lot_state", ("site",))
 
 
+def machine_state_grid_job(spark: SparkSession, root: str) -> DataFrame:
+    """Filled paper-machine measures and blade clocks on every grid bucket, per mill and machine."""
+    state = pm.machine_state_grid(PlantTables(spark, root))
+    return state.select("site", "machine", "bucket", *[c for c in pm.STATE_COLUMNS])
+
+
 def unify_target_job(spark: SparkSession, root: str) -> DataFrame:
     """One bond-strength target and spread per tested bucket and complete protocol."""
     return cv.unify_target(cv.lab_bucket_summary(PlantTables(spark, root)))
