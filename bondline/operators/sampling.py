@@ -83,12 +83,13 @@ def smote(
     seed,
     label: str = "label",
     k: int = 5,
+    tie: Sequence[str] | None = None,
 ) -> DataFrame:
     """Adds synthetic rows of the smaller class on segments to same-class neighbours.
 
     For each of ``larger - smaller`` draws: a base row of the smaller class, one of
     its ``min(k, m - 1)`` nearest same-class rows ``y`` (unscaled Euclidean, ties
-    by ``keys``) and ``u`` in [0, 1) give ``x + u * (y - x)``. Output: all rows
+    by ``tie``, default ``keys``) and ``u`` in [0, 1) give ``x + u * (y - x)``. Output: all rows
     with ``synthetic = false`` plus the synthetic rows (keyed by their base row).
     """
     keys, features = list(keys), list(features)
@@ -104,7 +105,7 @@ def smote(
         return base
     minority = df.where(F.col(label) == small).select(*keys, *features)
     ranked = hash_order_rank(minority, keys, "position", (), "_pos").drop("_pos_total")
-    nn = exact_knn(minority, keys, features, kk, tie=keys)
+    nn = exact_knn(minority, keys, features, kk, tie=tie or keys)
     spark = df.sparkSession
     draws = spark.range(extra).select(
         F.col("id").alias("_draw"),
@@ -124,7 +125,8 @@ def smote(
     return base.unionByName(synth)
 
 
-def remove_tomek_links(df: DataFrame, keys: Sequence[str], features: Sequence[str], label: str = "label") -> DataFrame:
+def remove_tomek_links(df: DataFrame, keys: Sequence[str], features: Sequence[str], label: str = "label",
+                       tie: Sequence[str] | None = None) -> DataFrame:
     """Drops the larger-class member of every Tomek link (mutual nearest rows of
     different labels); label 1 counts as larger on equal counts."""
     keys = list(keys)
@@ -133,7 +135,7 @@ def remove_tomek_links(df: DataFrame, keys: Sequence[str], features: Sequence[st
         return df
     c0, c1 = counts.get(0, 0), counts.get(1, 0)
     larger = 1 if c1 >= c0 else 0
-    nn = exact_knn(df.select(*keys, *features), keys, features, 1, tie=keys).select(*keys, *[f"n_{c}" for c in keys])
+    nn = exact_knn(df.select(*keys, *features), keys, features, 1, tie=tie or keys).select(*keys, *[f"n_{c}" for c in keys])
     labels = df.select(*keys, label)
     a = nn.join(labels, keys, "inner")
     back = nn.select(*[F.col(c).alias(f"n_{c}") for c in keys], *[F.col(f"n_{c}").alias(f"b_{c}") for c in keys])

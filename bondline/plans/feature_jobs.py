@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bondline.functions.timegrid import ts_lit
+from bondline.functions.values import strip_text
+from bondline.operators.readings import typed_readings
 from bondline.operators import profiling as pr
 from bondline.plans import converting as cv
 from bondline.plans import features as fe
@@ -187,8 +189,12 @@ def split_drift_job(spark: SparkSession, root: str, feature: str = "average_embo
 
 def lot_products(t: PlantTables) -> DataFrame:
     """A lot's product: the most frequent code on its process lot records, ties to the smallest."""
-    records = pm.lot_log(t).where((F.col("origin") == "process") & F.col("prod_code").isNotNull())
-    counts = records.groupBy("site", "lot", "prod_code").agg(F.countDistinct("reading_id").alias("_n"))
+    records = typed_readings(
+        t.process_readings, t.tag_catalogue, "process", lines=list(PAPER_MACHINES),
+        keep=["reading_id", "site", "pl_desc", "var_id", "result", "prod_code"],
+    ).where(F.col("is_lot") & F.col("prod_code").isNotNull())
+    records = records.withColumn("lot", strip_text("result"))
+    counts = records.groupBy("site", "lot", "prod_code").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("site", "lot").orderBy(F.col("_n").desc(), F.col("prod_code"))
     return counts.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(
         "site", "lot", F.col("prod_code").alias("product")
@@ -228,7 +234,11 @@ def lot_storage_profile_job(spark: SparkSession, root: str) -> DataFrame:
         F.col("p50").alias("median_storage_minutes"), F.col("p90").alias("p90_storage_minutes"),
     )
     unmatched = tested.join(records.select("site", "lot").distinct(), ["site", "lot"], "left_anti")
-    unmatched_rows = unmatched.groupBy("site").agg(F.count(F.lit(1)).alias("unmatched_buckets")).select(
+    per_site = tested.groupBy("site").agg(F.count_if(F.lit(False)).alias("_zero"))
+    unmatched_counts = unmatched.groupBy("site").agg(F.count(F.lit(1)).alias("unmatched_buckets"))
+    unmatched_rows = per_site.join(unmatched_counts, "site", "left").withColumn(
+        "unmatched_buckets", F.coalesce("unmatched_buckets", "_zero")
+    ).select(
         "site", F.lit(None).cast("string").alias("machine"), F.lit(0).cast("long").alias("pairs"),
         F.lit(0).cast("long").alias("negative_pairs"), "unmatched_buckets",
         F.lit(None).cast("double").alias("median_storage_minutes"),

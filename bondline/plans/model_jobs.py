@@ -133,13 +133,13 @@ def undersample_job(spark: SparkSession, root: str, seed: int = SAMPLING_SEED) -
 def smote_job(spark: SparkSession, root: str, seed: int = SAMPLING_SEED) -> DataFrame:
     """Training rows plus synthetic smaller-class rows towards same-class nearest neighbours."""
     train = training_rows(spark, root).select(*KEYS, "label", *FEATURES).checkpoint()
-    return sa.smote(train, KEYS, FEATURES, seed).select(*KEYS, "label", "synthetic", *FEATURES)
+    return sa.smote(train, KEYS, FEATURES, seed, tie=["bucket", "site"]).select(*KEYS, "label", "synthetic", *FEATURES)
 
 
 def remove_tomek_links_job(spark: SparkSession, root: str) -> DataFrame:
     """Training rows without the larger-class member of each Tomek link."""
     train = training_rows(spark, root).select(*KEYS, "label", *FEATURES).checkpoint()
-    return sa.remove_tomek_links(train, KEYS, FEATURES).select(*KEYS, "label")
+    return sa.remove_tomek_links(train, KEYS, FEATURES, tie=["bucket", "site"]).select(*KEYS, "label")
 
 
 def shuffle_target_job(spark: SparkSession, root: str, seed: int = SAMPLING_SEED) -> DataFrame:
