@@ -25,6 +25,7 @@ REFERENCE_SQL = {
     "sentinel_to_null": "converting_line_lot_records",
     "ingest_daily_weather": "typed_daily_weather",
     "count_matching": "bond_tests_per_site",
+    "converting_line_state": "converting_line_grid_state",
 }
 
 
