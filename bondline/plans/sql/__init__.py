@@ -26,6 +26,8 @@ REFERENCE_SQL = {
     "ingest_daily_weather": "typed_daily_weather",
     "count_matching": "bond_tests_per_site",
     "converting_line_state": "converting_line_grid_state",
+    "lot_log": "paper_machine_lot_records",
+    "bond_feature_table": "bond_features_per_test",
 }
 
 
