@@ -106,6 +106,15 @@ def typed_readings(
     df = readings
     if lines is not None:
         df = df.where(F.col("pl_desc").isin(list(lines)))
+    if names is not None:
+        # The catalogue is small: turn the wanted names into tag ids so the
+        # tag filter reaches the scan and the replay aggregation sees only them.
+        ids = sorted({
+            r.tag_id for r in catalogue_dimension(catalogue)
+            .where((F.col("source") == source) & F.col("name").isin(list(names)) & F.col("tag_id").isNotNull())
+            .select("tag_id").collect()
+        })
+        df = df.where(F.col("var_id").isin(ids))
     if window is not None:
         df = df.where(in_window("result_on", window))
     df = named_readings(distinct_readings(df, keep), catalogue, source)
