@@ -141,9 +141,10 @@ def minutes_since_events(
     """
     marks = placed.select(*keys, "bucket", F.col(time_col).alias("_t"), F.lit(False).alias("_grid"))
     rows = grid.select(*keys, "bucket", F.lit(None).cast("timestamp_ntz").alias("_t"), F.lit(True).alias("_grid"))
-    both = merge_on_keys([marks, rows], [*keys, "bucket"], cluster_by=keys)
-    w = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
-    carried = both.withColumn("_last", F.last("_t", ignorenulls=True).over(w))
+    # Marks sort before the grid row of the same bucket, so one window over the
+    # stacked rows carries the latest mark at or before each grid bucket.
+    w = Window.partitionBy(*keys).orderBy("bucket", "_grid").rowsBetween(Window.unboundedPreceding, 0)
+    carried = marks.unionByName(rows).withColumn("_last", F.last("_t", ignorenulls=True).over(w))
     minutes = minutes_between("_last", "bucket")
     return carried.where("_grid").select(
         *keys, "bucket", (clamp_min(minutes) if clamp else minutes).alias("minutes")

@@ -28,6 +28,13 @@ REFERENCE_SQL = {
     "converting_line_state": "converting_line_grid_state",
     "lot_log": "paper_machine_lot_records",
     "bond_feature_table": "bond_features_per_test",
+    "minutes_since_pass": "glue_clean_clock",
+    "genealogy_join": "traced_lot_pairs",
+    "exclude_band": "clear_bond_tests",
+    "quality_label": "labelled_bond_tests",
+    "ordered_split": "development_split",
+    "one_hot_machine": "machine_lot_dummies",
+    "unmatched_lot_report": "unmatched_converting_lots",
 }
 
 
