@@ -35,6 +35,12 @@ REFERENCE_SQL = {
     "ordered_split": "development_split",
     "one_hot_machine": "machine_lot_dummies",
     "unmatched_lot_report": "unmatched_converting_lots",
+    "paper_machine_lot_state": "machine_state_at_lots",
+    "mean_event_time": "creper_change_mean_times",
+    "daily_test_summary": "bond_tests_by_day",
+    "limit_bands": "bond_tests_by_limit_band",
+    "confusion_matrix": "storage_rule_confusion",
+    "attribution_importance": "linear_attribution_importance",
 }
 
 

@@ -88,6 +88,6 @@ keys AS (
   WINDOW w AS (PARTITION BY site ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 )
 SELECT site, bucket, glue_flow, glue_temp, line_speed, glue_solids, average_emboss,
-       greatest(epoch_us(bucket) - epoch_us(pass_ts), 0) / 60000000.0 AS minutes_since_clean,
+       CASE WHEN pass_ts > bucket THEN 0 ELSE (epoch_us(bucket) - epoch_us(pass_ts)) / 60000000.0 END AS minutes_since_clean,
        lot, target, target_stddev
 FROM filled WHERE in_grid
