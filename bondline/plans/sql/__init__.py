@@ -41,6 +41,13 @@ REFERENCE_SQL = {
     "limit_bands": "bond_tests_by_limit_band",
     "confusion_matrix": "storage_rule_confusion",
     "attribution_importance": "linear_attribution_importance",
+    "route_by_tag": "side_rows_by_role",
+    "name_tags": "process_measure_names",
+    "ingest_historian": "historian_series",
+    "upsample_daily": "daily_humidity_on_grid",
+    "last_lot_per_bucket": "last_lot_record_per_bucket",
+    "late_entry_impact": "late_entries_by_month",
+    "roc_auc": "storage_score_roc",
 }
 
 

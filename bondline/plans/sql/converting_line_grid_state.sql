@@ -25,7 +25,7 @@ WITH cat AS (
 ), lab_means AS (
   SELECT site, bucket,
     avg(TRY_CAST(t AS DOUBLE)) FILTER (WHERE name = 'Emboss Average' AND regexp_full_match(t, '[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?')) AS average_emboss,
-    arg_max(CASE WHEN t = 'No Running PR' THEN NULL ELSE t END, (result_on, reading_id)) FILTER (WHERE name = 'Lot') AS lot
+    arg_max_null(CASE WHEN t = 'No Running PR' THEN NULL ELSE t END, (result_on, reading_id)) FILTER (WHERE name = 'Lot') AS lot
   FROM lab GROUP BY ALL
 ), targets_old_first AS (
   SELECT site, bucket,
