@@ -81,10 +81,10 @@ def scan_historian(
 def named_readings(readings: DataFrame, catalogue: DataFrame, source: str) -> DataFrame:
     """Adds ``name``: the catalogue's measure name of ``(pl_desc, var_id)``, null if uncatalogued.
 
-    The catalogue is a hand-kept dimension (hundreds of rows at most), so it is
-    broadcast and the join adds no shuffle of the readings.
+    The catalogue is a hand-kept dimension, inlined as local rows after a size
+    check, so the planner broadcasts it and the join adds no shuffle of the readings.
     """
-    names = F.broadcast(tag_names(catalogue, source))
+    names = tag_names(catalogue, source)
     return readings.join(names, ["pl_desc", "var_id"], "left")
 
 
@@ -134,7 +134,7 @@ def lot_text(result_text: Column, sentinel: str = NO_LOT_SENTINEL) -> Column:
 
 def side_readings_parsed(side: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Side-loaded rows with parsed ``ts`` and catalogue ``name`` (copies kept)."""
-    names = F.broadcast(tag_names(catalogue, "side"))
+    names = tag_names(catalogue, "side")
     return side.join(names, ["pl_desc", "var_id"], "left").withColumn(
         "ts", parse_side_time("result_on")
     )

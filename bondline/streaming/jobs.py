@@ -73,7 +73,7 @@ def stream_bucket_averages_job(spark: SparkSession, root: str) -> DataFrame:
     replay_into_landing(t.process_readings, folder + "/landing")
     seen = DeltaTable(spark, folder + "/readings", READING_DELTA)
     sums = DeltaTable(spark, folder + "/sums", AGG_DELTA)
-    lot_tags = F.broadcast(tag_names(t.tag_catalogue, "process").where(F.col("name") == "Lot").select("pl_desc", "var_id"))
+    lot_tags = tag_names(t.tag_catalogue, "process").where(F.col("name") == "Lot").select("pl_desc", "var_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = _new_readings(batch, seen, batch_id).persist()
@@ -124,7 +124,7 @@ def stream_test_alerts_job(spark: SparkSession, root: str) -> DataFrame:
     seen = DeltaTable(spark, folder + "/readings", READING_DELTA)
     alerts = DeltaTable(spark, folder + "/alerts", ALERT_DELTA)
     names = list({**OLD_PROTOCOL, **NEW_PROTOCOL}.values())
-    bond_tags = F.broadcast(tag_names(t.tag_catalogue, "lab").where(
+    bond_tags = (tag_names(t.tag_catalogue, "lab").where(
         (F.col("pl_desc") == CONVERTING_LINE) & F.col("name").isin(names)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -180,9 +180,9 @@ def stream_lot_genealogy_job(spark: SparkSession, root: str) -> DataFrame:
     replay_into_landing(t.lab_readings, folder + "/landing_lab")
     records = DeltaTable(spark, folder + "/records", LOT_RECORD)
     pairs = DeltaTable(spark, folder + "/pairs", PAIR_DELTA)
-    made_tags = F.broadcast(tag_names(t.tag_catalogue, "process").where(
+    made_tags = (tag_names(t.tag_catalogue, "process").where(
         F.col("pl_desc").isin(list(PAPER_MACHINES)) & (F.col("name") == "Lot")).select("pl_desc", "var_id"))
-    used_tags = F.broadcast(tag_names(t.tag_catalogue, "lab").where(
+    used_tags = (tag_names(t.tag_catalogue, "lab").where(
         (F.col("pl_desc") == CONVERTING_LINE) & (F.col("name") == "Lot")).select("pl_desc", "var_id"))
     process = _file_stream(spark, folder + "/landing_process", PROCESS_READINGS).withColumn("side", F.lit("made"))
     lab = _file_stream(spark, folder + "/landing_lab", LAB_READINGS).withColumn("side", F.lit("used"))
