@@ -71,9 +71,9 @@ def bond_feature_table_job(spark: SparkSession, root: str) -> DataFrame:
     return commit_and_read(features, feature_folder(spark, root) + "/bond_feature_table", ("split",))
 
 
-def feature_rows(spark: SparkSession, root: str) -> DataFrame:
+def feature_rows(spark: SparkSession, root: str, tables: PlantTables | None = None) -> DataFrame:
     """The feature table for downstream jobs: computed and checkpointed to the shared folder."""
-    return fe.bond_feature_table(PlantTables(spark, root)).checkpoint()
+    return fe.bond_feature_table(tables or PlantTables(spark, root)).checkpoint()
 
 
 def upsert(stored: DataFrame | None, fresh: DataFrame, keys=("site", "bucket")) -> DataFrame:
@@ -84,7 +84,7 @@ def upsert(stored: DataFrame | None, fresh: DataFrame, keys=("site", "bucket"))
     return fresh.unionByName(kept)
 
 
-def upsert_feature_table_job(spark: SparkSession, root: str) -> DataFrame:
+def upsert_feature_table_job(spark: SparkSession, root: str, tables: PlantTables | None = None) -> DataFrame:
     """Merge a fresh feature run into the stored table by (site, bucket) and commit a new version.
 
     The merged table is written as a new version; until its commit completes the
@@ -92,7 +92,7 @@ def upsert_feature_table_job(spark: SparkSession, root: str) -> DataFrame:
     rerun with the same input yields the same table.
     """
     table = feature_folder(spark, root) + "/merged_feature_table"
-    fresh = fe.bond_feature_table(PlantTables(spark, root))
+    fresh = fe.bond_feature_table(tables or PlantTables(spark, root))
     stored = read_current(spark, table)
     merged = upsert(stored, fresh)
     return commit_and_read(merged, table, ("split",))

@@ -36,9 +36,9 @@ def model_folder(spark: SparkSession, root: str) -> str:
     return dataset_folder(warehouse_dir(spark), root) + "/model"
 
 
-def quality_sets(spark: SparkSession, root: str) -> DataFrame:
+def quality_sets(spark: SparkSession, root: str, tables=None) -> DataFrame:
     """Feature rows with ``set_name`` train, test or validation (checkpointed)."""
-    return split_sets(feature_rows(spark, root)).checkpoint()
+    return split_sets(feature_rows(spark, root, tables)).checkpoint()
 
 
 def fit_quality_model(sets: DataFrame, seed: int = SAMPLING_SEED):
@@ -60,10 +60,10 @@ def quality_model_report(sets: DataFrame, model) -> DataFrame:
     return out.select("set_name", "rows", "accuracy", "auc_hard", "auc_score", "tn_rate", "fp_rate", "fn_rate", "tp_rate")
 
 
-def quality_model_report_job(spark: SparkSession, root: str) -> DataFrame:
+def quality_model_report_job(spark: SparkSession, root: str, tables=None) -> DataFrame:
     """Trains on development rows and reports test and validation metrics; saves the model
     and the scored rows."""
-    sets = quality_sets(spark, root)
+    sets = quality_sets(spark, root, tables)
     model = fit_quality_model(sets)
     folder = model_folder(spark, root)
     path = commit(spark.range(0), folder + "/quality_model_marker")

@@ -198,18 +198,18 @@ CONVERTING_STATE_COLUMNS = [
 ]
 
 
-def converting_line_state_job(spark: SparkSession, root: str) -> DataFrame:
+def converting_line_state_job(spark: SparkSession, root: str, tables: PlantTables | None = None) -> DataFrame:
     """Filled converting-line state per mill and grid bucket, persisted by site."""
-    state = cv.converting_line_state(PlantTables(spark, root)).select(*CONVERTING_STATE_COLUMNS)
+    state = cv.converting_line_state(tables or PlantTables(spark, root)).select(*CONVERTING_STATE_COLUMNS)
     return commit_and_read(state, state_folder(spark, root) + "/converting_line_state", ("site",))
 
 
 LOT_STATE_COLUMNS = ["site", "machine", "lot", "made_bucket", *pm.STATE_COLUMNS]
 
 
-def paper_machine_lot_state_job(spark: SparkSession, root: str) -> DataFrame:
+def paper_machine_lot_state_job(spark: SparkSession, root: str, tables: PlantTables | None = None) -> DataFrame:
     """Every paper-machine lot record with the machine's filled state, persisted by site."""
-    state = pm.paper_machine_lot_state(PlantTables(spark, root)).select(*LOT_STATE_COLUMNS)
+    state = pm.paper_machine_lot_state(tables or PlantTables(spark, root)).select(*LOT_STATE_COLUMNS)
     return commit_and_read(state, state_folder(spark, root) + "/paper_machine_lot_state", ("site",))
 
 

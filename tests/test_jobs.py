@@ -109,3 +109,14 @@ def test_spine_has_no_gaps(spark, sf0001):
     spine = state_jobs.time_spine_job(spark, sf0001)
     assert spine.groupBy("site").count().where("count != 54241").count() == 0
     assert os.path.isdir(sf0001)
+
+
+def test_curated_readings_give_the_same_features(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    ingest.ingest_process_readings_job(spark, root)
+    ingest.ingest_lab_readings_job(spark, root)
+    from bondline.plans import features as fe
+
+    raw = fe.bond_feature_table(PlantTables(spark, root))
+    curated = fe.bond_feature_table(ingest.CuratedTables(spark, root))
+    assert raw.exceptAll(curated).count() == 0 and curated.exceptAll(raw).count() == 0
