@@ -44,3 +44,36 @@ def chunked_rank(
 def hash_chunk(hash_col: Column, bits: int = 12) -> Column:
     """The top ``bits`` bits of a 32-bit draw: an order-preserving chunk for hash order."""
     return F.shiftright(hash_col, 32 - bits)
+
+
+def exact_quantiles(
+    df: DataFrame, by: Sequence[str], value: str, qs: Sequence[float], names: Sequence[str], chunks: int = 256
+) -> DataFrame:
+    """Exact quantiles with linear interpolation between order statistics, per group.
+
+    For ``q``: ``h = q * (n - 1)`` and the result is ``x[floor h] + (h - floor h) *
+    (x[ceil h] - x[floor h])`` over the group's sorted non-null values. Values are
+    ranked with ``chunked_rank``; the chunks are approximate quantile ranges of
+    the group, so each window holds about ``n / chunks`` rows whatever the
+    distribution, and only the needed order statistics are then picked.
+    ``by`` must name at least one grouping column.
+    """
+    by = list(by)
+    data = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    probs = [i / chunks for i in range(1, chunks)]
+    bounds = data.groupBy(*by).agg(F.percentile_approx("_v", probs, 10000).alias("_b"))
+    # One row of boundaries per group: a few hundred numbers each, broadcast to the rows.
+    with_bounds = data.join(F.broadcast(bounds), by, "inner")
+    chunk = F.size(F.filter(F.col("_b"), lambda b: b < F.col("_v")))
+    ranked = chunked_rank(with_bounds.withColumn("_c", chunk).drop("_b"), ["_v"], F.col("_c"), by, "_r")
+    n = ranked.groupBy(*by).agg(F.max("_r_total").alias("_n"))
+    wanted = n.select(*by, "_n", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("q"), (F.lit(q) * (F.col("_n") - 1)).alias("h")) for q, name in zip(qs, names)
+    ])).alias("_w")).select(*by, "_w.q", "_w.h")
+    picks = wanted.select(*by, "q", "h", F.explode(F.array(F.floor("h").cast("long"), F.ceil("h").cast("long"))).alias("_r")).distinct()
+    picked = picks.join(ranked.select(*by, "_r", "_v"), [*by, "_r"], "inner")
+    lo_hi = picked.groupBy(*by, "q", "h").agg(
+        F.min_by("_v", "_r").alias("_lo"), F.max_by("_v", "_r").alias("_hi")
+    )
+    result = lo_hi.withColumn("x", F.col("_lo") + (F.col("h") - F.floor("h")) * (F.col("_hi") - F.col("_lo")))
+    return result.groupBy(*by).pivot("q", list(names)).agg(F.first("x"))

@@ -48,6 +48,7 @@ REFERENCE_SQL = {
     "last_lot_per_bucket": "last_lot_record_per_bucket",
     "late_entry_impact": "late_entries_by_month",
     "roc_auc": "storage_score_roc",
+    "feature_quartiles": "training_quartile_bins",
 }
 
 

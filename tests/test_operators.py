@@ -200,3 +200,17 @@ def test_correlation_guards_constant_columns(spark):
     got = {(r.col_a, r.col_b): r.corr for r in pr.correlation_matrix(df, ["x", "y", "k"]).collect()}
     assert got[("x", "x")] == pytest.approx(1.0) and got[("x", "y")] == pytest.approx(got[("y", "x")])
     assert got[("x", "k")] is None and len(got) == 9
+
+
+def test_exact_quantiles_match_numpy(spark):
+    import numpy as np
+
+    from bondline.operators.ranking import exact_quantiles
+
+    rnd = np.random.default_rng(5)
+    values = {"a": rnd.exponential(size=997), "b": np.round(rnd.normal(size=40), 1), "c": np.array([3.0])}
+    rows = [(g, float(v)) for g, vs in values.items() for v in vs] + [("a", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.q1, r.q2, r.q3) for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], ["q1", "q2", "q3"]).collect()}
+    for g, vs in values.items():
+        assert got[g] == pytest.approx(tuple(np.quantile(vs, [0.25, 0.5, 0.75])))
