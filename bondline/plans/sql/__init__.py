@@ -49,6 +49,8 @@ REFERENCE_SQL = {
     "late_entry_impact": "late_entries_by_month",
     "roc_auc": "storage_score_roc",
     "feature_quartiles": "training_quartile_bins",
+    "asof_align": "bond_tests_with_latest_process",
+    "interval_exposure": "traced_lot_exposure",
 }
 
 
