@@ -51,6 +51,7 @@ REFERENCE_SQL = {
     "feature_quartiles": "training_quartile_bins",
     "asof_align": "bond_tests_with_latest_process",
     "interval_exposure": "traced_lot_exposure",
+    "run_counter": "buildup_run_counter",
 }
 
 

@@ -1,4 +1,4 @@
--- Every paper-machine lot record with the machine's carried-forward state and blade clocks at its made bucket.
+-- Every paper-machine lot record with the machine's carried-forward state (and % Euc) and blade clocks at its made bucket.
 WITH cat AS (
   SELECT line, source, CAST(tag AS BIGINT) AS var_id, min(regexp_replace(name, '^\s+|\s+$', '', 'g')) AS name
   FROM tag_catalogue WHERE regexp_full_match(tag, '[0-9]+')
@@ -26,7 +26,8 @@ readings AS (
     avg(x) FILTER (WHERE name = '% Broke') AS pct_broke, avg(x) FILTER (WHERE name = 'Kymene') AS kymene,
     avg(x) FILTER (WHERE name = 'CMC') AS cmc, avg(x) FILTER (WHERE name = 'Wet Burst') AS wet_burst,
     avg(x) FILTER (WHERE name = 'Caliper A Roll') AS caliper_a, avg(x) FILTER (WHERE name = 'Caliper B Roll') AS caliper_b,
-    avg(x) FILTER (WHERE name = 'Headbox Pressure') AS headbox_pressure
+    avg(x) FILTER (WHERE name = 'Headbox Pressure') AS headbox_pressure,
+    avg(x) FILTER (WHERE name = '% Euc') AS pct_euc
   FROM windowed GROUP BY ALL
 ), side AS (
   SELECT s.site, s.pl_desc AS machine, c.name,
@@ -54,6 +55,7 @@ readings AS (
     last_value(m.cmc IGNORE NULLS) OVER w AS cmc, last_value(m.wet_burst IGNORE NULLS) OVER w AS wet_burst,
     last_value(m.caliper_a IGNORE NULLS) OVER w AS caliper_a, last_value(m.caliper_b IGNORE NULLS) OVER w AS caliper_b,
     last_value(m.headbox_pressure IGNORE NULLS) OVER w AS headbox_pressure,
+    last_value(m.pct_euc IGNORE NULLS) OVER w AS pct_euc,
     last_value(c.creper_ts IGNORE NULLS) OVER w AS creper_ts,
     last_value(b.bucket IGNORE NULLS) OVER w AS blade_bucket
   FROM keys k
@@ -66,5 +68,6 @@ SELECT l.site, l.machine, l.lot, l.made_bucket, f.reel_moisture, f.pct_refined,
        100 - f.pct_refined - f.pct_broke AS pct_unrefined, f.kymene, f.cmc, f.wet_burst, f.caliper_a, f.caliper_b,
        f.headbox_pressure,
        CASE WHEN f.creper_ts > l.made_bucket THEN 0 ELSE (epoch_us(l.made_bucket) - epoch_us(f.creper_ts)) / 60000000.0 END AS minutes_since_creper_change,
-       (epoch_us(l.made_bucket) - epoch_us(f.blade_bucket)) / 60000000.0 AS blade_life_minutes
+       (epoch_us(l.made_bucket) - epoch_us(f.blade_bucket)) / 60000000.0 AS blade_life_minutes,
+       f.pct_euc
 FROM lots l JOIN filled f ON f.site = l.site AND f.machine = l.machine AND f.bucket = l.made_bucket
