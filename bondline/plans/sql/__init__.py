@@ -52,6 +52,8 @@ REFERENCE_SQL = {
     "asof_align": "bond_tests_with_latest_process",
     "interval_exposure": "traced_lot_exposure",
     "run_counter": "buildup_run_counter",
+    "derive_features": "traced_pair_features",
+    "collapse_buckets": "tested_bucket_pair_means",
 }
 
 
