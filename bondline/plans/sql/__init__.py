@@ -54,6 +54,9 @@ REFERENCE_SQL = {
     "run_counter": "buildup_run_counter",
     "derive_features": "traced_pair_features",
     "collapse_buckets": "tested_bucket_pair_means",
+    "split_profile_report": "target_bins_per_set",
+    "split_drift": "weekly_feature_drift",
+    "feature_target_profile": "feature_bins_vs_target",
 }
 
 
