@@ -57,6 +57,8 @@ REFERENCE_SQL = {
     "split_profile_report": "target_bins_per_set",
     "split_drift": "weekly_feature_drift",
     "feature_target_profile": "feature_bins_vs_target",
+    "tag_coverage_report": "monthly_tag_coverage",
+    "lot_storage_profile": "storage_by_machine",
 }
 
 
