@@ -59,6 +59,7 @@ REFERENCE_SQL = {
     "feature_target_profile": "feature_bins_vs_target",
     "tag_coverage_report": "monthly_tag_coverage",
     "lot_storage_profile": "storage_by_machine",
+    "product_quality_summary": "product_outcomes",
 }
 
 
