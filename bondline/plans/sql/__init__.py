@@ -60,6 +60,8 @@ REFERENCE_SQL = {
     "tag_coverage_report": "monthly_tag_coverage",
     "lot_storage_profile": "storage_by_machine",
     "product_quality_summary": "product_outcomes",
+    "attribution_breakdown": "linear_attribution_paths",
+    "attribution_dependence": "storage_attribution_points",
 }
 
 
