@@ -62,6 +62,8 @@ REFERENCE_SQL = {
     "product_quality_summary": "product_outcomes",
     "attribution_breakdown": "linear_attribution_paths",
     "attribution_dependence": "storage_attribution_points",
+    "attribution_summary": "linear_attribution_bins",
+    "correlation_matrix": "feature_measure_correlations",
 }
 
 
