@@ -64,6 +64,7 @@ REFERENCE_SQL = {
     "attribution_dependence": "storage_attribution_points",
     "attribution_summary": "linear_attribution_bins",
     "correlation_matrix": "feature_measure_correlations",
+    "minutes_since_reading": "cleaning_blade_life",
 }
 
 
