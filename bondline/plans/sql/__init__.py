@@ -65,6 +65,7 @@ REFERENCE_SQL = {
     "attribution_summary": "linear_attribution_bins",
     "correlation_matrix": "feature_measure_correlations",
     "minutes_since_reading": "cleaning_blade_life",
+    "minutes_since_event": "creper_blade_life",
 }
 
 
