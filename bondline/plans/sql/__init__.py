@@ -66,6 +66,8 @@ REFERENCE_SQL = {
     "correlation_matrix": "feature_measure_correlations",
     "minutes_since_reading": "cleaning_blade_life",
     "minutes_since_event": "creper_blade_life",
+    "densify_buckets": "converting_process_grid",
+    "pivot_mean": "side_measures_by_time",
 }
 
 
