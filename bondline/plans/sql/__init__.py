@@ -68,6 +68,7 @@ REFERENCE_SQL = {
     "minutes_since_event": "creper_blade_life",
     "densify_buckets": "converting_process_grid",
     "pivot_mean": "side_measures_by_time",
+    "nearest_bucket_mean": "side_measures_by_nearest_bucket",
 }
 
 
