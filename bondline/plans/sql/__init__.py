@@ -69,6 +69,7 @@ REFERENCE_SQL = {
     "densify_buckets": "converting_process_grid",
     "pivot_mean": "side_measures_by_time",
     "nearest_bucket_mean": "side_measures_by_nearest_bucket",
+    "ingest_side_readings": "curated_side_rows",
 }
 
 
