@@ -70,6 +70,8 @@ REFERENCE_SQL = {
     "pivot_mean": "side_measures_by_time",
     "nearest_bucket_mean": "side_measures_by_nearest_bucket",
     "ingest_side_readings": "curated_side_rows",
+    "ingest_process_readings": "curated_process_rows",
+    "ingest_lab_readings": "curated_lab_rows",
 }
 
 
