@@ -21,8 +21,8 @@ from bondline.llm.components import connected_components
 from bondline.llm.tables import read_table, stored
 from bondline.llm.words import LOWER, Words, byte_hashes, find_words, mixed, span_hashes, windows
 
-#: Sizes are classed by powers of this; more segments than needed, so that few documents lack full ones.
-GROWTH, SPARE, SPARE_SHARE = 1.5, 4, 0.02
+#: Sizes are classed by powers of this.
+GROWTH = 1.5
 #: Members of a candidate group that are compared in one task; larger groups are compared in pairs of blocks.
 GROUP = 2000
 
@@ -53,6 +53,20 @@ def allowed(classes: np.ndarray, share: float) -> np.ndarray:
     return np.floor(2 * np.floor(GROWTH ** classes.astype(float) + 1e-6) * (1 - share) / (1 + share) + 1e-9).astype(np.int64)
 
 
+def segments_of(classes: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """(n-grams that can differ, segments) for each size class.
+
+    There are as many segments as leave one that doesn't differ, and besides as many as are likely to be
+    empty in the smallest set that is cut for the class.
+    """
+    differ = allowed(classes, share)
+    least, segments = np.maximum(share * GROWTH ** (classes - 1.0), 1), differ + 1.0
+    for _ in range(6):
+        empty = segments * np.exp(-least / segments)
+        segments = differ + 2 + empty + 2 * np.sqrt(empty)
+    return differ, np.where(differ > 0, np.ceil(segments), 1).astype(np.int64)
+
+
 def segment_paths(grams: np.ndarray, first: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
     """(text, hash of a full segment's path) for all texts, such that texts that can link share one.
 
@@ -66,8 +80,7 @@ def segment_paths(grams: np.ndarray, first: np.ndarray, share: float) -> tuple[n
     classes = np.concatenate([own[sizes > 0], most[(sizes > 0) & (most != own)]])
     found = []
     for attempt in range(4):
-        differ = allowed(classes, share)
-        segments = np.where(differ > 0, differ + 1 + SPARE + (SPARE_SHARE * differ).astype(np.int64), 1)
+        differ, segments = segments_of(classes, share)
         lengths = sizes[texts]
         owner = np.repeat(np.arange(len(texts)), lengths)
         items = grams[np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + np.repeat(first[texts], lengths)]
@@ -88,23 +101,38 @@ def segment_paths(grams: np.ndarray, first: np.ndarray, share: float) -> tuple[n
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
-def fingerprints(docs: DataFrame, width: int, share: float) -> DataFrame:
-    """(doc_id, n_shingles, set_a, set_b, paths): set size, a 128-bit hash of the set and its segments' paths.
+def fingerprints(docs: DataFrame, width: int) -> DataFrame:
+    """(doc_id, n_shingles, set_a, set_b): the size of each text's set and a 128-bit hash of it."""
 
-    In each task only the first of several equal sets has paths.
-    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in find_words(batch.column(1)):
+                sizes, keys = set_keys(*ngram_sets(words, width))
+                columns = [batch.column(0)[words.rows], pa.array(sizes), *(pa.array(k, mask=sizes == 0) for k in keys)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_a", "set_b"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long")
+
+
+def set_keys(grams: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """(sizes, two 64-bit hashes) of the sets."""
+    keys = []
+    for salt in (1, 2):
+        sums = np.zeros(len(grams) + 1, np.uint64)
+        np.cumsum(mixed(grams + np.uint64(salt)), out=sums[1:])
+        keys.append(mixed(sums[first[1:]] - sums[first[:-1]]).view(np.int64))
+    return np.diff(first), keys
+
+
+def shared_paths(docs: DataFrame, width: int, share: float) -> DataFrame:
+    """(doc_id, path): the segments' paths of each text; in a task only the first of equal sets has any."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple[int, int]] = set()
         for batch in batches:
             for words in find_words(batch.column(1)):
                 grams, first = ngram_sets(words, width)
-                sizes = np.diff(first)
-                keys = []
-                for salt in (1, 2):
-                    sums = np.zeros(len(grams) + 1, np.uint64)
-                    np.cumsum(mixed(grams + np.uint64(salt)), out=sums[1:])
-                    keys.append(mixed(sums[first[1:]] - sums[first[:-1]]).view(np.int64))
+                sizes, keys = set_keys(grams, first)
                 fresh = np.zeros(len(sizes), bool)
                 for i, key in enumerate(zip(keys[0].tolist(), keys[1].tolist())):
                     if sizes[i] and key not in seen:
@@ -113,13 +141,10 @@ def fingerprints(docs: DataFrame, width: int, share: float) -> DataFrame:
                 kept = np.repeat(fresh, sizes)
                 edges = np.concatenate([[0], np.cumsum(np.where(fresh, sizes, 0))])
                 owner, path = segment_paths(grams[kept], edges, share)
-                order = np.argsort(owner, kind="stable")
-                ends = np.searchsorted(owner[order], np.arange(len(sizes) + 1)).astype(np.int32)
-                paths = pa.ListArray.from_arrays(pa.array(ends), pa.array(path[order].view(np.int64)))
-                columns = [batch.column(0)[words.rows], pa.array(sizes), *(pa.array(k, mask=sizes == 0) for k in keys), paths]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_a", "set_b", "paths"])
+                ids = batch.column(0)[words.rows].take(pa.array(owner))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(path.view(np.int64))], ["doc_id", "path"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long, paths array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, path long")
 
 
 class Trie:
@@ -237,12 +262,11 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     count as lower case. ``component_id`` is the smallest id of the group. Rows with the same id count as
     one document in links. Other columns are ignored.
     """
-    prints = stored(fingerprints(docs, width, percent / 100))
-    rows = prints.select("doc_id", "n_shingles", "set_a", "set_b")
+    rows = stored(fingerprints(docs, width))
     first = stored(rows.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")))
     copies = rows.join(first.where("n > 1"), ["set_a", "set_b"]).where("doc_id <> first").select(F.col("doc_id").alias("u"), F.col("first").alias("v"))
 
-    paths = prints.select("doc_id", F.explode("paths").alias("path"))
+    paths = shared_paths(docs, width, percent / 100)
     neighbours = paths.withColumn("v", F.lag("doc_id").over(W.partitionBy("path").orderBy("doc_id"))).where("v IS NOT NULL")
     copies = stored(copies)
     near = connected_components(neighbours.select(F.col("doc_id").alias("u"), "v").unionByName(copies))
