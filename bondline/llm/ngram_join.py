@@ -23,6 +23,7 @@ from bondline.llm.words import LOWER, Words, byte_hashes, find_words, mixed, spa
 
 #: Sizes are classed by powers of this.
 GROWTH = 1.5
+SKETCH = 64
 #: Members of a candidate group that are compared in one task; larger groups are compared in pairs of blocks.
 GROUP = 2000
 
@@ -102,16 +103,25 @@ def segment_paths(grams: np.ndarray, first: np.ndarray, share: float) -> tuple[n
 
 
 def fingerprints(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, n_shingles, set_a, set_b): the size of each text's set and a 128-bit hash of it."""
+    """(doc_id, n_shingles, set_a, set_b, sketch): the size of each text's set, a 128-bit hash and a sketch of it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in find_words(batch.column(1)):
-                sizes, keys = set_keys(*ngram_sets(words, width))
-                columns = [batch.column(0)[words.rows], pa.array(sizes), *(pa.array(k, mask=sizes == 0) for k in keys)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_a", "set_b"])
+                grams, first = ngram_sets(words, width)
+                sizes, keys = set_keys(grams, first)
+                sketch = pa.array([row.tobytes() for row in sketches(grams, first).reshape(-1, SKETCH)], pa.binary())
+                columns = [batch.column(0)[words.rows], pa.array(sizes), *(pa.array(k, mask=sizes == 0) for k in keys), sketch]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_a", "set_b", "sketch"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long, sketch binary")
+
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long")
+def sketches(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """How many n-grams of each set fall into each of ``SKETCH`` classes, up to 255."""
+    texts = len(first) - 1
+    place = np.repeat(np.arange(texts), np.diff(first)) * SKETCH + (grams % np.uint64(SKETCH)).astype(np.int64)
+    return np.minimum(np.bincount(place, minlength=texts * SKETCH), 255).astype(np.uint8)
 
 
 def set_keys(grams: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -147,6 +157,58 @@ def shared_paths(docs: DataFrame, width: int, share: float) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, path long")
 
 
+def within_reach(sizes: np.ndarray, sketch: np.ndarray, share: float) -> list[tuple[int, int]]:
+    """A forest over sets whose pairs may link: two sets differ in no fewer n-grams than their sketches."""
+    group, edges = np.arange(len(sizes)), []
+    for i in range(1, len(sizes)):
+        apart = np.abs(sketch[:i] - sketch[i]).sum(1)
+        near = np.flatnonzero(apart <= (sizes[:i] + sizes[i]) * (1 - share) / (1 + share) + 1e-9)
+        if len(near):
+            first, *others = np.unique(group[near]).tolist()
+            edges += [(i, first), *((other, first) for other in others)]
+            group[i] = first
+            for other in others:
+                group[:i][group[:i] == other] = first
+    return edges
+
+
+def candidates(sharing: DataFrame, share: float) -> DataFrame:
+    """Edges (u, v) that hold together all pairs of each path of ``sharing`` which can still link.
+
+    ``sharing`` has (path, doc_id, n_shingles, sketch). Rows come sorted by path and are read as a stream.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        left, seen = None, set()
+
+        def edges(table: pa.Table, begin: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+            ids, sizes = table["doc_id"].to_numpy(), table["n_shingles"].to_numpy()
+            sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH).astype(np.int16)
+            found = []
+            for a, b in zip(begin.tolist(), end.tolist()):
+                if b - a > 1 and (key := hash(ids[a:b].tobytes())) not in seen:
+                    if len(seen) > 1_000_000:
+                        seen.clear()
+                    seen.add(key)
+                    found += [(ids[a + i], ids[a + j]) for i, j in within_reach(sizes[a:b], sketch[a:b], share)]
+            u, v = zip(*found) if found else ((), ())
+            return pa.RecordBatch.from_arrays([pa.array(u, pa.int64()), pa.array(v, pa.int64())], ["u", "v"])
+
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([left, table]) if left is not None else table
+            path = table["path"].to_numpy()
+            begin = np.flatnonzero(np.append(True, path[1:] != path[:-1])[: len(path)])
+            if len(begin):
+                left = table.slice(begin[-1])
+                yield edges(table, begin[:-1], begin[1:])
+        if left is not None:
+            yield edges(left, np.array([0]), np.array([len(left)]))
+
+    dealt = sharing.repartition("path").sortWithinPartitions("path", "doc_id")
+    return dealt.select("path", "doc_id", "n_shingles", "sketch").mapInArrow(run, "u long, v long")
+
+
 class Trie:
     """Sets of weighted items in one order; finds which of them link with another."""
 
@@ -167,16 +229,23 @@ class Trie:
         if probe:
             self.link(me, items, size)
         if keep:
-            node, mine = self.root, self.find(me)
-            for item in [None, *items]:
-                if item is not None:
-                    node = node[0].setdefault(item, [{}, 1 << 60, 0, None, []])
+            path = [self.root]
+            for item in items:
+                path.append(path[-1][0].setdefault(item, [{}, 1 << 60, 0, None, []]))
+            path[-1][4].append((me, size))
+            for node in reversed(path):
                 node[1], node[2] = min(node[1], size), max(node[2], size)
-                if node[3] is None:
-                    node[3] = me
-                elif node[3] >= 0 and self.find(node[3]) != mine:
-                    node[3] = -1
-            node[4].append((me, size))
+                node[3] = self.common(node)
+
+    def common(self, node: list) -> int:
+        """The one component of all sets below ``node``; -1 if there are several."""
+        found = None
+        for below in (*(end[0] for end in node[4]), *(child[3] for child in node[0].values())):
+            root = self.find(below) if below >= 0 else -1
+            if root < 0 or found not in (None, root):
+                return -1
+            found = root
+        return found
 
     def link(self, me: int, items: list[int], size: int) -> None:
         percent, total, weights, own = self.percent, 100 + self.percent, self.weights, set(items)
@@ -192,9 +261,9 @@ class Trie:
             for other, length in ending:
                 if total * shared >= percent * (size + length):
                     self.parent[self.find(other)] = self.find(me)
-            for item, child in children.items():
-                weight = weights[item]
-                stack.append((child, shared + weight, missed) if item in own else (child, shared, missed + weight))
+            held = [item for item in children if item in own]  # looked at first: once linked, the component's other sets are left out
+            stack += [(child, shared, missed + weights[item]) for item, child in children.items() if item not in own]
+            stack += [(children[item], shared + weights[item], missed) for item in held]
 
 
 def link_group(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
@@ -267,9 +336,12 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     copies = rows.join(first.where("n > 1"), ["set_a", "set_b"]).where("doc_id <> first").select(F.col("doc_id").alias("u"), F.col("first").alias("v"))
 
     paths = shared_paths(docs, width, percent / 100)
-    neighbours = paths.withColumn("v", F.lag("doc_id").over(W.partitionBy("path").orderBy("doc_id"))).where("v IS NOT NULL")
+    by_path = W.partitionBy("path").orderBy("doc_id")
+    beside = paths.select("path", "doc_id", F.lag("doc_id").over(by_path).alias("before"), F.lead("doc_id").over(by_path).alias("after"))
+    sharing = beside.where("before IS NOT NULL OR after IS NOT NULL").select("path", "doc_id")
+    sharing = sharing.join(rows.select("doc_id", "n_shingles", "sketch"), "doc_id")
     copies = stored(copies)
-    near = connected_components(neighbours.select(F.col("doc_id").alias("u"), "v").unionByName(copies))
+    near = connected_components(candidates(sharing, percent / 100).unionByName(copies))
     # of equal sets, the first stands for all
     near = near.unionByName(near.select(F.col("component_id").alias("node"), "component_id").distinct())
     clusters = stored(near.join(first.select(F.col("first").alias("node")), "node"))
