@@ -13,7 +13,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bondline.functions.timegrid import in_window, ts_lit
+from bondline.functions.timegrid import in_window
 from bondline.functions.values import nan_to_null, parse_side_time, strip_text, to_number
 from bondline.settings import DEFAULT_WINDOW, NO_LOT_SENTINEL, StudyWindow
 from bondline.sources.catalogue import catalogue_dimension, tag_names
@@ -81,8 +81,7 @@ def scan_historian(
 def named_readings(readings: DataFrame, catalogue: DataFrame, source: str) -> DataFrame:
     """Adds ``name``: the catalogue's measure name of ``(pl_desc, var_id)``, null if uncatalogued.
 
-    The catalogue is a hand-kept dimension, inlined as local rows after a size
-    check, so the planner broadcasts it and the join adds no shuffle of the readings.
+    The catalogue is a hand-kept dimension; Spark broadcasts it while it is small.
     """
     names = tag_names(catalogue, source)
     return readings.join(names, ["pl_desc", "var_id"], "left")
@@ -138,7 +137,3 @@ def side_readings_parsed(side: DataFrame, catalogue: DataFrame) -> DataFrame:
     return side.join(names, ["pl_desc", "var_id"], "left").withColumn(
         "ts", parse_side_time("result_on")
     )
-
-
-def window_bounds(window: StudyWindow) -> tuple[Column, Column]:
-    return ts_lit(window.start), ts_lit(window.end)

@@ -88,10 +88,10 @@ def lab_bucket_summary(tables: PlantTables, window: StudyWindow = DEFAULT_WINDOW
     reading_id)``, null when that record is the sentinel or empty;
     ``has_lot_record`` tells buckets with a record apart.
     """
+    means = {**EMBOSS, **OLD_PROTOCOL, **NEW_PROTOCOL}
     readings = assign_bucket(typed_readings(
-        tables.lab_readings, tables.tag_catalogue, "lab", window, lines=[CONVERTING_LINE]
+        tables.lab_readings, tables.tag_catalogue, "lab", window, lines=[CONVERTING_LINE], names=[*means.values(), "Lot"]
     ))
-    means = {**EMBOSS, **OLD_PROTOCOL, **NEW_PROTOCOL}
     aggs = [F.avg(F.when(F.col("name") == n, F.col("value"))).alias(c) for c, n in means.items()]
     lot_order = F.when(F.col("is_lot"), F.struct("result_on", "reading_id"))
     aggs += [
@@ -217,7 +217,7 @@ def converting_line_state(tables: PlantTables, window: StudyWindow = DEFAULT_WIN
 def converting_lot_records(tables: PlantTables, window: StudyWindow | None = DEFAULT_WINDOW) -> DataFrame:
     """Distinct lab Lot records of the converting line: reading_id, site, result_on, entry_on, lot."""
     readings = typed_readings(
-        tables.lab_readings, tables.tag_catalogue, "lab", window, lines=[CONVERTING_LINE],
+        tables.lab_readings, tables.tag_catalogue, "lab", window, lines=[CONVERTING_LINE], names=["Lot"],
         keep=["reading_id", "result_on", "entry_on", "site", "pl_desc", "var_id", "result"],
     )
     return readings.where(F.col("is_lot")).select(

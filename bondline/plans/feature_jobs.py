@@ -190,7 +190,7 @@ def split_drift_job(spark: SparkSession, root: str, feature: str = "average_embo
 def lot_products(t: PlantTables) -> DataFrame:
     """A lot's product: the most frequent code on its process lot records, ties to the smallest."""
     records = typed_readings(
-        t.process_readings, t.tag_catalogue, "process", lines=list(PAPER_MACHINES),
+        t.process_readings, t.tag_catalogue, "process", lines=list(PAPER_MACHINES), names=["Lot"],
         keep=["reading_id", "site", "pl_desc", "var_id", "result", "prod_code"],
     ).where(F.col("is_lot") & F.col("prod_code").isNotNull())
     records = records.withColumn("lot", strip_text("result"))

@@ -72,7 +72,7 @@ def lot_log(tables: PlantTables, machines=PAPER_MACHINES, window: StudyWindow =
     result_on, prod_code (process only). Duplicates are kept.
     """
     process = typed_readings(
-        tables.process_readings, tables.tag_catalogue, "process", window, lines=machines,
+        tables.process_readings, tables.tag_catalogue, "process", window, lines=machines, names=["Lot"],
         keep=["reading_id", "result_on", "site", "pl_desc", "var_id", "result", "prod_code"],
     ).where(F.col("is_lot"))
     process = process.select(

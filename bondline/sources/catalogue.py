@@ -17,56 +17,27 @@ from bondline.functions.values import strip_text
 KEY = ["line", "source", "tag"]
 
 
-# A catalogue larger than this is joined as a DataFrame instead of being inlined.
-INLINE_LIMIT = 100_000
-
-
 def _with_name_counts(catalogue: DataFrame) -> DataFrame:
     named = catalogue.withColumn("name", strip_text("name"))
     w = Window.partitionBy(*KEY)
     return named.withColumn("n_names", F.size(F.collect_set("name").over(w)))
 
 
-def inline_if_small(df: DataFrame, limit: int = INLINE_LIMIT) -> DataFrame:
-    """Returns a small dimension as local rows (no scan or shuffle in later plans).
-
-    The size is checked first; beyond ``limit`` rows the DataFrame is returned
-    as it is and joins fall back to Spark's own strategy.
-    """
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        return df
-    return df.sparkSession.createDataFrame(rows, df.schema)
-
-
 def catalogue_dimension(catalogue: DataFrame) -> DataFrame:
     """One row per unambiguous ``(line, source, tag)``: ``line, source, tag, tag_id, name``.
 
     ``tag_id`` is the tag read as a whole number when it is all digits, else null
-    (historian tag names). The hand-kept catalogue is small, so the dimension is
-    computed once and inlined as local rows.
+    (historian tag names). It is read anew each time, so a renamed tag takes effect
+    at once; Spark chooses how it is joined.
     """
-    key = (id(catalogue.sparkSession), catalogue.semanticHash())
-    if key not in _DIMENSIONS:
-        _DIMENSIONS[key] = _build_dimension(catalogue)
-    return _DIMENSIONS[key]
-
-
-# Dimensions already built in this process, by session and catalogue plan.
-_DIMENSIONS: dict = {}
-
-
-def _build_dimension(catalogue: DataFrame) -> DataFrame:
     named = catalogue.withColumn("name", strip_text("name"))
     grouped = named.groupBy(*KEY).agg(
         F.count_distinct("name").alias("_names"), F.min("name").alias("name")
     ).where(F.col("_names") == 1)
-    return inline_if_small(
-        grouped.withColumn(
-            "tag_id",
-            F.when(F.col("tag").rlike(r"^[0-9]+$"), F.col("tag").try_cast("long")),
-        ).select("line", "source", "tag", "tag_id", "name")
-    )
+    return grouped.withColumn(
+        "tag_id",
+        F.when(F.col("tag").rlike(r"^[0-9]+$"), F.col("tag").try_cast("long")),
+    ).select("line", "source", "tag", "tag_id", "name")
 
 
 def rejected_catalogue_rows(catalogue: DataFrame) -> DataFrame:

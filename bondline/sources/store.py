@@ -12,6 +12,7 @@ the warehouse.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from collections.abc import Sequence
@@ -27,6 +28,22 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a write into ``folder`` has been completed."""
+    fs, path = _fs(spark, folder.rstrip("/") + "/_SUCCESS")
+    return fs.exists(path)
+
+
+def content_identity(spark: SparkSession, root: str) -> str:
+    """A short name for the present content of a data set: its files' names, sizes and times."""
+    fs, folder = _fs(spark, root)
+    files, found = fs.listFiles(folder, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()[:12]
+
+
 def committed_versions(spark: SparkSession, table: str) -> list[str]:
     """Complete versions of ``table``, oldest first."""
     fs, root = _fs(spark, table)
@@ -106,8 +123,6 @@ def read_marker(spark: SparkSession, marker: str) -> str | None:
 
 def dataset_folder(warehouse: str, root: str) -> str:
     """A stable warehouse subfolder for one input data set (its folder name plus a hash)."""
-    import hashlib
-
     name = root.rstrip("/").rsplit("/", 1)[-1] or "data"
     digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:10]
     return f"{warehouse.rstrip('/')}/{name}-{digest}"

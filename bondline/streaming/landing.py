@@ -10,19 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bondline.sources.store import mark_done, read_marker
+from bondline.sources.store import committed
 
 
 def replay_into_landing(df: DataFrame, folder: str, order_col: str = "entry_on", batches: int = 6) -> None:
-    """Writes ``df`` into ``folder`` as ``batches`` files in ``order_col`` order (once).
+    """Writes the readings of ``df`` that ``folder`` lacks as up to ``batches`` files in ``order_col`` order.
 
+    What an earlier call landed is recognised by ``reading_id``, so a table that has grown, or a
+    call that was stopped, adds only what is missing.
     Batch boundaries are whole months of ``order_col`` split into contiguous
     groups; only the (small) list of months reaches the driver.
     """
     spark: SparkSession = df.sparkSession
-    marker = folder.rstrip("/") + "_landed"
-    if read_marker(spark, marker) is not None:
-        return
+    if committed(spark, folder):
+        df = df.join(spark.read.schema(df.schema).parquet(folder).select("reading_id"), "reading_id", "left_anti").select(*df.columns)
     month = F.trunc(F.to_date(order_col), "month")
     months = sorted(r.m for r in df.select(month.alias("m")).distinct().collect() if r.m is not None)
     size = max(1, -(-len(months) // batches))
@@ -30,4 +31,3 @@ def replay_into_landing(df: DataFrame, folder: str, order_col: str = "entry_on",
     for i, group in enumerate(groups):
         part = df.where(month.isin(group)) if i else df.where(month.isin(group) | F.col(order_col).isNull())
         part.coalesce(1).write.mode("append").parquet(folder)
-    mark_done(spark, marker, "done")
