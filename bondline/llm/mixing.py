@@ -135,11 +135,13 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     passes = takes.withColumn("pass", F.explode(F.array_distinct("takes.pass")))
     passes = passes.withColumn("takes", F.filter("takes", lambda t: t["pass"] == F.col("pass")))
     passes = passes.withColumn("whole", F.aggregate("takes", F.lit(0).cast("long"), lambda n, t: n + t["to"] - t["from"]) == F.col("size"))
+    mix = "mix" + "_" * max(map(len, docs.columns))  # a name that no column of docs has
+    passes = passes.select(F.struct("taken_id", "takes", "whole").alias(mix))
     lead = F.col("text").rlike(r"^[\x20\x09-\x0D]").cast("int")
     words = F.split("text", WORD_START)
-    parts = F.transform("takes", lambda t: F.array_join(F.slice(words, (t["from"] + lead + 1).cast("int"), (t["to"] - t["from"]).cast("int")), ""))
-    text = F.when(F.col("whole"), F.col("text")).otherwise(F.array_join(parts, ""))
-    mixed = docs.join(passes, docs["doc_id"] == passes["taken_id"]).withColumn("text", text)
+    parts = F.transform(f"{mix}.takes", lambda t: F.array_join(F.slice(words, (t["from"] + lead + 1).cast("int"), (t["to"] - t["from"]).cast("int")), ""))
+    text = F.when(F.col(f"{mix}.whole"), F.col("text")).otherwise(F.array_join(parts, ""))
+    mixed = docs.join(passes, docs["doc_id"] == passes[f"{mix}.taken_id"]).withColumn("text", text)
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return mixed.select(*docs.columns)
