@@ -2,7 +2,9 @@
 
 A document is the set of its n-grams in one global order, that of their hashes. The order is cut into
 segments; two sets as similar as asked differ in fewer n-grams than there are segments, so they share the
-whole path of at least one, and only documents that share a path can link. Those that hang together are
+whole path of at least one, and only documents that share a path can link. Large sets are cut into a fixed
+number of segments and compared by how each path begins, which fails a pair once in 10**12 at most, as
+rarely as hashes of different n-grams are equal. Documents that hang together are
 joined in a trie: sets that begin alike share the overlap counted so far, and a branch is left when the
 lengths that remain cannot reach the threshold.
 """
@@ -23,6 +25,9 @@ from bondline.llm.words import LOWER, Words, byte_hashes, find_words, mixed, spa
 
 #: Sizes are classed by powers of this.
 GROWTH = 1.5
+#: Large sets: n-grams at the beginning of each segment that make its path, and the chance to miss a pair.
+BEGINNING = 6
+MISSED = 1e-12
 SKETCH = 64
 #: Members of a candidate group that are compared in one task; larger groups are compared in pairs of blocks.
 GROUP = 2000
@@ -68,20 +73,27 @@ def segments_of(classes: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarr
     return differ, np.where(differ > 0, np.ceil(segments), 1).astype(np.int64)
 
 
+def large_class(share: float) -> tuple[int, int]:
+    """(the first size class whose sets count as large, segments of all large sets)."""
+    segments = int(np.ceil(np.log(MISSED) / np.log1p(-(share**BEGINNING))))
+    return int(np.argmax(segments_of(np.arange(60), share)[1] > segments)), segments
+
+
 def segment_paths(grams: np.ndarray, first: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
     """(text, hash of a full segment's path) for all texts, such that texts that can link share one.
 
     A set is cut for its own size class and for that of the largest set it can link with. At most the
     ``allowed`` number of segments differ. A text with more full segments than that shares a full one; the
-    others are cut again in other orders, and in the end take the empty path too.
+    others are cut again in other orders, and in the end take the empty path too. Large sets are one class.
     """
-    sizes = np.diff(first)
-    own, most = size_class(sizes), size_class(np.floor(sizes / share + 1e-9))
+    sizes, (large, large_segments) = np.diff(first), large_class(share)
+    own, most = (np.minimum(size_class(n), large) for n in (sizes, np.floor(sizes / share + 1e-9)))
     texts = np.concatenate([np.flatnonzero(sizes), np.flatnonzero((sizes > 0) & (most != own))])
     classes = np.concatenate([own[sizes > 0], most[(sizes > 0) & (most != own)]])
     found = []
     for attempt in range(4):
         differ, segments = segments_of(classes, share)
+        differ, segments = np.where(classes < large, differ, -1), np.where(classes < large, segments, large_segments)
         lengths = sizes[texts]
         owner = np.repeat(np.arange(len(texts)), lengths)
         items = grams[np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + np.repeat(first[texts], lengths)]
@@ -91,7 +103,10 @@ def segment_paths(grams: np.ndarray, first: np.ndarray, share: float) -> tuple[n
             order = np.lexsort((segment, owner))
             owner, segment, items = owner[order], segment[order], items[order]
         begin = np.flatnonzero(np.diff(owner, prepend=-1) | np.diff(segment, prepend=-1))
-        path = np.add.reduceat(mixed(items ^ np.uint64(0x5851F42D4C957F2D)), begin) if len(begin) else np.zeros(0, np.uint64)
+        codes = mixed(items ^ np.uint64(0x5851F42D4C957F2D))
+        rank = np.arange(len(items)) - np.repeat(begin, np.diff(np.append(begin, len(items))))
+        codes[(rank >= BEGINNING) & (classes[owner] == large)] = 0
+        path = np.add.reduceat(codes, begin) if len(begin) else np.zeros(0, np.uint64)
         tag = (classes[owner[begin]] * 4 + attempt).astype(np.uint64) << np.uint64(40) | segment[begin].astype(np.uint64)
         found.append((texts[owner[begin]], mixed(path ^ mixed(tag + np.uint64(1)))))
         sparse = np.bincount(owner[begin], minlength=len(texts)) <= differ
@@ -157,41 +172,56 @@ def shared_paths(docs: DataFrame, width: int, share: float) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, path long")
 
 
-def within_reach(sizes: np.ndarray, sketch: np.ndarray, share: float) -> list[tuple[int, int]]:
-    """A forest over sets whose pairs may link: two sets differ in no fewer n-grams than their sketches."""
-    group, edges = np.arange(len(sizes)), []
+def within_reach(sizes: np.ndarray, sketch: np.ndarray, share: float, group: np.ndarray) -> list[tuple[int, int]]:
+    """Edges that join all sets whose pairs may link, where those of one ``group`` are joined already.
+
+    Two sets differ in no fewer n-grams than their sketches. ``group`` names the first set of each group.
+    Groups are tried by their first set, and only those it doesn't join by their others.
+    """
+    edges, places = [], np.arange(len(sizes))
+
+    def join(i: int, others: np.ndarray) -> None:
+        apart = np.abs(sketch[others] - sketch[i]).sum(1)
+        for near in np.unique(group[others[apart <= (sizes[others] + sizes[i]) * (1 - share) / (1 + share) + 1e-9]]).tolist():
+            edges.append((i, near))
+            low, high = sorted((near, int(group[i])))
+            group[group == high] = low
+
     for i in range(1, len(sizes)):
-        apart = np.abs(sketch[:i] - sketch[i]).sum(1)
-        near = np.flatnonzero(apart <= (sizes[:i] + sizes[i]) * (1 - share) / (1 + share) + 1e-9)
-        if len(near):
-            first, *others = np.unique(group[near]).tolist()
-            edges += [(i, first), *((other, first) for other in others)]
-            group[i] = first
-            for other in others:
-                group[:i][group[:i] == other] = first
+        join(i, np.flatnonzero((group[:i] == places[:i]) & (group[:i] != group[i])))
+        join(i, np.flatnonzero(group[:i] != group[i]))
     return edges
 
 
 def candidates(sharing: DataFrame, share: float) -> DataFrame:
     """Edges (u, v) that hold together all pairs of each path of ``sharing`` which can still link.
 
-    ``sharing`` has (path, doc_id, n_shingles, sketch). Rows come sorted by path and are read as a stream.
+    ``sharing`` has (path, doc_id, n_shingles, sketch). Rows come sorted by path and are read as a stream;
+    a task remembers which documents it has joined, so that copies are compared for one path, not for all.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left, seen = None, set()
+        left, joined = None, {}
+
+        def root(node: int) -> int:
+            while (above := joined.get(node, node)) != node:
+                joined[node] = node = joined.get(above, above)
+            return node
 
         def edges(table: pa.Table, begin: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
             ids, sizes = table["doc_id"].to_numpy(), table["n_shingles"].to_numpy()
             sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH).astype(np.int16)
-            found = []
+            u, v = [], []
+            if len(joined) > 1_000_000:
+                joined.clear()
             for a, b in zip(begin.tolist(), end.tolist()):
-                if b - a > 1 and (key := hash(ids[a:b].tobytes())) not in seen:
-                    if len(seen) > 1_000_000:
-                        seen.clear()
-                    seen.add(key)
-                    found += [(ids[a + i], ids[a + j]) for i, j in within_reach(sizes[a:b], sketch[a:b], share)]
-            u, v = zip(*found) if found else ((), ())
+                roots = [root(node) for node in ids[a:b].tolist()]
+                if len(set(roots)) > 1:
+                    _, one, group = np.unique(roots, return_index=True, return_inverse=True)
+                    for i, j in within_reach(sizes[a:b], sketch[a:b], share, one[group]):
+                        u.append(ids[a + i])
+                        v.append(ids[a + j])
+                        joined[root(int(u[-1]))] = root(int(v[-1]))
             return pa.RecordBatch.from_arrays([pa.array(u, pa.int64()), pa.array(v, pa.int64())], ["u", "v"])
 
         for batch in batches:
