@@ -31,6 +31,8 @@ MISSED = 1e-12
 SKETCH = 64
 #: Members of a candidate group that are compared in one task; larger groups are compared in pairs of blocks.
 GROUP = 2000
+#: The most widespread n-grams of a group, which are counted as bits.
+BITS = 1 << 14
 
 
 def ngram_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -240,60 +242,93 @@ def candidates(sharing: DataFrame, share: float) -> DataFrame:
 
 
 class Trie:
-    """Sets of weighted items in one order; finds which of them link with another."""
+    """Sets of weighted items in one order; finds which of them link with another.
+
+    A branch with one set below it isn't unfolded: the set stands in its place and is compared as a whole.
+    """
 
     def __init__(self, weights: list[int], percent: int):
         self.weights, self.percent = weights, percent
-        self.root = [{}, 1 << 60, 0, None, []]  # children, smallest and largest set below, one component or -1, sets that end here
+        self.sets: list[tuple] = []  # items, size, the most widespread n-grams as bits, other n-grams that may be shared
         self.parent: list[int] = []
+        self.root = self.node()
+
+    @staticmethod
+    def node() -> list:
+        """Children, smallest and largest set below, one set of each component below, sets that end here."""
+        return [{}, 1 << 60, 0, [], []]
 
     def find(self, node: int) -> int:
         while self.parent[node] != node:
             self.parent[node] = node = self.parent[self.parent[node]]
         return node
 
-    def add(self, items: list[int], size: int, probe: bool, keep: bool) -> None:
+    def add(self, items: list[int], size: int, bits: int, others: int, probe: bool, keep: bool) -> None:
         """Links the next set with those in the trie if ``probe``, and puts it in if ``keep``."""
         me = len(self.parent)
         self.parent.append(me)
+        self.sets.append((items, size, bits, others))
         if probe:
-            self.link(me, items, size)
+            self.link(me)
         if keep:
-            path = [self.root]
-            for item in items:
-                path.append(path[-1][0].setdefault(item, [{}, 1 << 60, 0, None, []]))
-            path[-1][4].append((me, size))
-            for node in reversed(path):
-                node[1], node[2] = min(node[1], size), max(node[2], size)
-                node[3] = self.common(node)
-
-    def common(self, node: list) -> int:
-        """The one component of all sets below ``node``; -1 if there are several."""
-        found = None
-        for below in (*(end[0] for end in node[4]), *(child[3] for child in node[0].values())):
-            root = self.find(below) if below >= 0 else -1
-            if root < 0 or found not in (None, root):
-                return -1
-            found = root
-        return found
-
-    def link(self, me: int, items: list[int], size: int) -> None:
+            self.put(self.root, me, 0)
+
+    def put(self, node: list, me: int, depth: int) -> None:
+        items, size, *_ = self.sets[me]
+        while True:
+            node[1], node[2] = min(node[1], size), max(node[2], size)
+            if not self.all_joined(node, me):
+                node[3].append(me)
+            if depth == len(items):
+                node[4].append(me)
+                return
+            child = node[0].setdefault(items[depth], me)
+            if child is me:
+                return
+            depth += 1
+            if isinstance(child, int):
+                node[0][items[depth - 1]] = below = self.node()
+                self.put(below, child, depth)
+                child = below
+            node = child
+
+    def all_joined(self, node: list, me: int) -> bool:
+        """Whether all sets below ``node`` hang together with ``me``; components that have met are merged."""
+        parts = node[3]
+        while len(parts) > 1 and self.find(parts[-1]) == self.find(parts[0]):
+            parts.pop()
+        return len(parts) == 1 and self.find(parts[0]) == self.find(me)
+
+    def compare(self, me: int, other: int) -> None:
+        (items, size, bits, rest), (with_items, length, with_bits, with_rest) = self.sets[me], self.sets[other]
+        shared, total, least = (bits & with_bits).bit_count(), 100 + self.percent, self.percent * (size + length)
+        if total * (shared + min(rest, with_rest)) >= least and self.find(me) != self.find(other):
+            if rest and with_rest:
+                shared = sum(self.weights[item] for item in set(items).intersection(with_items))
+            if total * shared >= least:
+                self.parent[self.find(other)] = self.find(me)
+
+    def link(self, me: int) -> None:
+        items, size, *_ = self.sets[me]
         percent, total, weights, own = self.percent, 100 + self.percent, self.weights, set(items)
-        stack = [(self.root, 0, 0)]
+        stack = [(self.root, 0, True)]
         while stack:
-            node, shared, missed = stack.pop()
-            children, smallest, largest, component, ending = node
-            if component is None or (component >= 0 and self.find(component) == self.find(me)):
-                continue
+            node, missed, held = stack.pop()
+            children, smallest, largest, _, ending = node
             # at most size items are shared, and what the other set has alone is never shared
-            if 100 * largest < percent * size + total * missed or total * size < percent * (size + smallest):
+            if self.all_joined(node, me) or 100 * largest < percent * size + total * missed or total * size < percent * (size + smallest):
                 continue
-            for other, length in ending:
-                if total * shared >= percent * (size + length):
-                    self.parent[self.find(other)] = self.find(me)
-            held = [item for item in children if item in own]  # looked at first: once linked, the component's other sets are left out
-            stack += [(child, shared, missed + weights[item]) for item, child in children.items() if item not in own]
-            stack += [(children[item], shared + weights[item], missed) for item in held]
+            if held:
+                # shared items first: once linked, the component's other sets are left out
+                stack.append((node, missed, False))
+                for other in ending:
+                    self.compare(me, other)
+            for item, child in children.items():
+                if (item in own) == held:
+                    if isinstance(child, int):
+                        self.compare(me, child)
+                    else:
+                        stack.append((child, missed if held else missed + weights[item], True))
 
 
 def link_group(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
@@ -316,11 +351,22 @@ def link_group(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, perc
     weights[ranks] = weight
     pairs = np.unique(owner.astype(np.int64) * len(one) + np.repeat(ranks[item], spread))
     edges = np.searchsorted(pairs, np.arange(len(sets) + 1) * len(one))
+    place = np.empty(len(spread), np.int64)
+    place[np.argsort(-spread, kind="stable")] = np.arange(len(spread))
+    place, common = np.repeat(place, spread), np.repeat(spread > 1, spread)
+    rest = np.bincount(owner[common & (place >= BITS)], minlength=len(sets)).tolist()
+    common &= place < BITS
+    by_set = np.argsort(owner[common], kind="stable")
+    place, ends = place[common][by_set], np.cumsum(np.bincount(owner[common], minlength=len(sets)))
     trie = Trie(weights.tolist(), percent)
     crossing = not (left & right).any()
-    for i in np.argsort(~left, kind="stable") if crossing else range(len(sets)):
-        trie.add((pairs[edges[i] : edges[i + 1]] % len(one)).tolist(), len(sets[i]), not crossing or right[i], not crossing or left[i])
     named = np.argsort(~left, kind="stable") if crossing else np.arange(len(sets))
+    for i in named.tolist():
+        held = np.zeros(BITS, bool)
+        held[place[ends[i - 1] if i else 0 : ends[i]]] = True
+        bits = int.from_bytes(np.packbits(held, bitorder="little").tobytes(), "little")
+        items = (pairs[edges[i] : edges[i + 1]] % len(one)).tolist()
+        trie.add(items, len(sets[i]), bits, rest[i], not crossing or right[i], not crossing or left[i])
     roots = np.empty(len(sets), np.int64)
     roots[named] = [named[trie.find(i)] for i in range(len(sets))]
     return roots
