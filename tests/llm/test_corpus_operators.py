@@ -78,6 +78,22 @@ def test_large_groups_are_compared_in_blocks():
     assert len(set(ngram_join.link_group(sets, one, ~one, 80))) == 1
 
 
+def test_trie_finds_every_link():
+    draw = np.random.default_rng(0)
+    for attempt in range(100):
+        base = draw.integers(0, 1 << 60, 40).astype(np.uint64)
+        sets = [np.delete(base, draw.choice(40, draw.integers(0, 12), replace=False)) for _ in range(12)]
+        sets = [np.sort(np.append(s, draw.integers(0, 1 << 60, draw.integers(0, 4)).astype(np.uint64))) for s in sets]
+        left = draw.random(12) < 0.5 if attempt % 2 else np.ones(12, bool)
+        right = ~left if attempt % 2 else left
+        links = [
+            (a, b)
+            for a, b in combinations(range(12), 2)
+            if (left[a] & right[b] or left[b] & right[a]) and 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b]))
+        ]
+        assert groups(range(12), links) == groups(range(12), enumerate(ngram_join.link_group(sets, left, right, 80).tolist()))
+
+
 def test_repeats(spark, sf001, odd_documents):
     for docs in (odd_documents, spark.read.parquet(f"{sf001}/documents.parquet")):
         seen, found = {}, {r.doc_id: r for r in repeats.remove_repeats(docs).collect()}
