@@ -1,8 +1,9 @@
 """Evaluation of scored tables: accuracy, ROC points and area, confusion shares.
 
 The evaluators take any table with a label and a score or prediction column,
-grouped by arbitrary keys, and reduce it with aggregations; only the per-score
-summary (one row per distinct score and key) is windowed.
+grouped by arbitrary keys, and reduce it with aggregations. Running sums over the
+per-score summary (one row per distinct score and key) are taken per range of
+scores, and the ranges' totals are added to them.
 """
 
 from __future__ import annotations
@@ -26,14 +27,34 @@ def _score_counts(scored: DataFrame, score: str, label: str, by: Sequence[str])
     )
 
 
+def _with_running(counts: DataFrame, by: Sequence[str], ranges: int = 512) -> DataFrame:
+    """``counts`` with ``_tp`` and ``_fp``: positives and negatives of the group scoring at least the threshold.
+
+    Each window holds one range of scores; the ranges hold about equally many distinct scores.
+    """
+    sums = {"_tp": "_pos", "_fp": "_neg"}
+    keyed = counts.withColumn("_group", F.struct(F.lit(0).alias("_all"), *by))  # nulls in ``by`` are a group too
+    edges = keyed.groupBy("_group").agg(
+        F.percentile_approx("threshold", [i / ranges for i in range(1, ranges)], 10_000).alias("_edges")
+    )
+    placed = keyed.join(edges, "_group").withColumn("_range", F.size(F.filter("_edges", lambda e: e < F.col("threshold")))).drop("_edges")
+    above = Window.partitionBy("_group").orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy("_group", "_range").agg(*(F.sum(c).alias(f"_all{c}") for c in sums.values()))
+    offsets = totals.select("_group", "_range", *(F.coalesce(F.sum(f"_all{c}").over(above), F.lit(0)).alias(f"_above{c}") for c in sums.values()))
+    inside = Window.partitionBy("_group", "_range").orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, 0)
+    running = placed.withColumns({name: F.sum(c).over(inside) for name, c in sums.items()}).join(offsets, ["_group", "_range"])
+    return running.select(*counts.columns, *((F.col(name) + F.col(f"_above{c}")).alias(name) for name, c in sums.items()))
+
+
 def roc_area(scored: DataFrame, score: str, label: str = "label", by: Sequence[str] = ()) -> DataFrame:
     """ROC area per group: the chance a positive outscores a negative, ties counted half.
 
     Null when a group lacks a class.
     """
-    counts = _score_counts(scored, score, label, by)
-    w = Window.partitionBy(*by).orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    run = counts.withColumn("_fp", F.sum("_neg").over(w))
+    return _area(_with_running(_score_counts(scored, score, label, by), by), by)
+
+
+def _area(run: DataFrame, by: Sequence[str]) -> DataFrame:
     totals = run.groupBy(*by).agg(
         F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"),
         F.sum(F.col("_pos") * (-F.col("_fp") + 0.5 * F.col("_neg"))).alias("_u_minus"),
@@ -49,8 +70,7 @@ def roc_points(scored: DataFrame, score: str, label: str = "label", by: Sequence
     threshold) and the group's ``auc``."""
     by = list(by)
     counts = _score_counts(scored, score, label, by)
-    w = Window.partitionBy(*by).orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    run = counts.withColumns({"_tp": F.sum("_pos").over(w), "_fp": F.sum("_neg").over(w)})
+    run = _with_running(counts, by)
     totals = counts.groupBy(*by).agg(F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"))
     start = totals.select(*by, F.lit(None).cast("double").alias("threshold"), F.lit(0).cast("long").alias("_tp"),
                           F.lit(0).cast("long").alias("_fp"))
@@ -61,7 +81,7 @@ def roc_points(scored: DataFrame, score: str, label: str = "label", by: Sequence
         F.when(both, F.col("_fp") / F.col("_n")).alias("fpr"),
         F.when(both, F.col("_tp") / F.col("_p")).alias("tpr"),
     )
-    return points.join(roc_area(scored, score, label, by), by, "left")
+    return points.join(_area(run, by), by, "left")
 
 
 def confusion_cells(scored: DataFrame, label: str = "label", prediction: str = "prediction", by: Sequence[str] = ()) -> DataFrame:

@@ -65,9 +65,14 @@ def current_version(spark: SparkSession, table: str) -> str | None:
 
 
 def commit(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as a new version of ``table``; returns the version path."""
+    """Write ``df`` as a new version of ``table``; returns the version path.
+
+    Rows are gathered by ``partition_by`` first, so a partition gets few files; large ones are split.
+    """
     stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     path = f"{table.rstrip('/')}/{VERSION_PREFIX}{stamp}"
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
