@@ -34,11 +34,17 @@ def hash_order_rank(df: DataFrame, keys: Sequence[str], seed, by: Sequence[str]
     return chunked_rank(with_hash, ["_h", *keys], hash_chunk(F.col("_h")), by, name).drop("_h")
 
 
-def undersample(df: DataFrame, keys: Sequence[str], seed, label: str = "label") -> DataFrame:
+def undersample(df: DataFrame, keys: Sequence[str], seed, label: str = "label", strategy: str = "majority") -> DataFrame:
     """Keeps every row of the smaller class and a uniform random subset of the larger
-    class of the same size (without replacement)."""
+    class of the same size (without replacement).
+
+    ``strategy`` names the classes to cut: ``majority``, ``not minority`` and ``all`` cut the larger
+    of two; ``not majority`` cuts only the smaller, which has its size already, so all rows stay.
+    """
+    if strategy not in ("majority", "not minority", "not majority", "all"):
+        raise ValueError(f"unknown strategy: {strategy}")
     counts = class_counts(df, label)
-    if len(counts) < 2:
+    if len(counts) < 2 or strategy == "not majority":
         return df
     small, large = _minority_majority(counts)
     m = counts[small]
@@ -47,12 +53,18 @@ def undersample(df: DataFrame, keys: Sequence[str], seed, label: str = "label")
     return df.where(F.col(label) != large).unionByName(kept)
 
 
-def oversample(df: DataFrame, keys: Sequence[str], seed, label: str = "label") -> DataFrame:
+def oversample(df: DataFrame, keys: Sequence[str], seed, label: str = "label", strategy: str = "not majority") -> DataFrame:
     """Every row once with ``draw = 0``, plus draws with replacement from the smaller
-    class (``draw = 1, 2, ...``) until both classes have the larger count."""
+    class (``draw = 1, 2, ...``) until both classes have the larger count.
+
+    ``strategy`` names the classes to fill: ``minority``, ``not majority`` and ``all`` fill the smaller
+    of two; ``not minority`` fills only the larger, which has its size already, so nothing is drawn.
+    """
+    if strategy not in ("minority", "not minority", "not majority", "all"):
+        raise ValueError(f"unknown strategy: {strategy}")
     base = df.withColumn("draw", F.lit(0).cast("long"))
     counts = class_counts(df, label)
-    if len(counts) < 2:
+    if len(counts) < 2 or strategy == "not minority":
         return base
     small, large = _minority_majority(counts)
     extra = counts[large] - counts[small]

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +19,14 @@ from bondline.operators.permutation import permutation_test
 from bondline.plans.feature_jobs import feature_rows, find_cases, ordered_split, row_at, split_sets, training_rows
 from bondline.session import warehouse_dir
 from bondline.settings import BAND_HI, BAND_LO, MODEL_FEATURES
-from bondline.sources.store import commit, dataset_folder
+from bondline.sources.store import commit, commit_and_read, content_identity, dataset_folder, mark_done, read_marker
 
 KEYS = ["site", "bucket"]
 FEATURES = list(MODEL_FEATURES)
 QUALITY_MODEL = mo.BoostingParams(trees=50, depth=2, min_leaf=5, step=0.1, seed=32)
 SAMPLING_SEED = 42
+#: Bond limits that predictions are held against.
+PREDICTION_LIMITS = (7, 9, 11, 13)
 
 # Weights of the linear stand-in attributions used to exercise the attribution reports.
 STAND_IN_WEIGHTS = {
@@ -48,9 +54,31 @@ def fit_quality_model(sets: DataFrame, seed: int = SAMPLING_SEED):
     return mo.fit(balanced, FEATURES, QUALITY_MODEL)
 
 
-def quality_model_report(sets: DataFrame, model) -> DataFrame:
+def quality_model(spark: SparkSession, root: str, sets: DataFrame) -> PipelineModel:
+    """The quality model of the present input and settings: fitted and saved once, then loaded.
+
+    A marker names the saved model only when it is complete, so a stopped save is never loaded.
+    """
+    settings = hashlib.sha1(f"{FEATURES} {QUALITY_MODEL} {SAMPLING_SEED}".encode()).hexdigest()[:8]
+    folder = f"{model_folder(spark, root)}/quality-{content_identity(spark, root)}-{settings}"
+    marker = folder + "/model.done"
+    if read_marker(spark, marker) is None:
+        path = f"{folder}/model-{uuid.uuid4().hex}"
+        fit_quality_model(sets).save(path)
+        mark_done(spark, marker, path)
+    return PipelineModel.load(read_marker(spark, marker).strip())
+
+
+def scored_sets(spark: SparkSession, root: str, tables=None) -> DataFrame:
+    """Test and validation rows with ``prediction`` and ``p_good``, as stored beside the model."""
+    sets = quality_sets(spark, root, tables)
+    scored = mo.score(quality_model(spark, root, sets), sets.where(F.col("set_name").isin("test", "validation")))
+    columns = [*KEYS, "set_name", "target", "label", "prediction", "p_good"]
+    return commit_and_read(scored.select(*columns), model_folder(spark, root) + "/scored_rows", ("set_name",))
+
+
+def quality_model_report(scored: DataFrame) -> DataFrame:
     """Per scored set (test, validation): rows, accuracy, ROC areas and confusion rates."""
-    scored = mo.score(model, sets.where(F.col("set_name").isin("test", "validation")))
     by = ["set_name"]
     acc = ev.accuracy(scored, "label", "prediction", by)
     hard = ev.roc_area(scored, "prediction", "label", by).withColumnRenamed("auc", "auc_hard")
@@ -61,31 +89,38 @@ def quality_model_report(sets: DataFrame, model) -> DataFrame:
 
 
 def quality_model_report_job(spark: SparkSession, root: str, tables=None) -> DataFrame:
-    """Trains on development rows and reports test and validation metrics; saves the model
-    and the scored rows."""
-    sets = quality_sets(spark, root, tables)
-    model = fit_quality_model(sets)
-    folder = model_folder(spark, root)
-    path = commit(spark.range(0), folder + "/quality_model_marker")
-    model.save(path + "_model")
-    scored = mo.score(model, sets.where(F.col("set_name").isin("test", "validation")))
-    commit(scored.select(*KEYS, "set_name", "target", "label", "prediction", "p_good"), folder + "/scored_rows", ("set_name",))
-    return quality_model_report(sets, model)
+    """Trains on development rows and reports test and validation metrics; the model, the scored
+    rows and the report are stored."""
+    return commit_and_read(quality_model_report(scored_sets(spark, root, tables)), model_folder(spark, root) + "/report")
 
 
 def prediction_errors_job(spark: SparkSession, root: str) -> DataFrame:
     """Validation predictions beside label and target, with deviation = label - prediction."""
-    sets = quality_sets(spark, root)
-    model = fit_quality_model(sets)
-    scored = mo.score(model, sets.where(F.col("set_name") == "validation"))
+    scored = scored_sets(spark, root).where(F.col("set_name") == "validation")
     return scored.select(*KEYS, "target", "label", "prediction",
                          (F.col("label") - F.col("prediction")).cast("int").alias("deviation"))
 
 
+def limits_by_prediction(scored: DataFrame, limits=PREDICTION_LIMITS) -> DataFrame:
+    """Per set, predicted class and bond limit: tests, and how many of them lie at or below the limit."""
+    counted = scored.where("target IS NOT NULL").select(
+        "set_name", "prediction", "target", F.explode(F.array(*(F.lit(float(x)) for x in limits))).alias("limit")
+    )
+    tests = counted.groupBy("set_name", "prediction", "limit").agg(
+        F.count(F.lit(1)).alias("tests"), F.count_if(F.col("target") <= F.col("limit")).alias("at_or_below")
+    )
+    return tests.withColumn("share", F.col("at_or_below") / F.col("tests"))
+
+
+def limits_by_prediction_job(spark: SparkSession, root: str) -> DataFrame:
+    """How predicted good and bad bonds lie against the limits 7, 9, 11 and 13."""
+    return limits_by_prediction(scored_sets(spark, root))
+
+
 def model_attributions_job(spark: SparkSession, root: str) -> DataFrame:
     """Path-dependent tree Shapley contributions (log-odds) per development row and feature."""
     sets = quality_sets(spark, root)
-    model = fit_quality_model(sets)
+    model = quality_model(spark, root, sets)
     trees = mo.read_trees(spark, model, commit(spark.range(0), model_folder(spark, root) + "/trees_marker") + "_trees")
     contrib, base = mo.shapley_columns(trees, FEATURES)
     dev = sets.where(F.col("set_name").isin("train", "test"))
@@ -156,7 +191,7 @@ def feature_quartiles_job(spark: SparkSession, root: str) -> DataFrame:
 def local_surrogate_job(spark: SparkSession, root: str, samples: int = 5000) -> DataFrame:
     """Local linear explanations of the analysts' cases and the fixed-position training row."""
     sets = quality_sets(spark, root)
-    model = fit_quality_model(sets)
+    model = quality_model(spark, root, sets)
     train = sets.where(F.col("set_name") == "train")
     ordered = ordered_split(sets.drop("set_name")).where(F.col("set_name") == "train")
     cases = find_cases(ordered).select(*KEYS).unionByName(row_at(ordered).select(*KEYS)).distinct()

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from bondline.operators import evaluation as ev
 from bondline.operators import explain as ex
 from bondline.operators import model as mo
-from bondline.operators.permutation import boost_and_predict, permutation_test
+from bondline.operators.permutation import boost, log_odds, permutation_test
+from bondline.plans import model_jobs
 
 FEATURES = ["storage_minutes", "viscosity", "noise"]
 
@@ -81,13 +82,14 @@ def test_numpy_boosting_learns_a_threshold():
     rng = np.random.default_rng(0)
     x = rng.uniform(size=(300, 2))
     y = (x[:, 0] > 0.5).astype(float)
-    margin = boost_and_predict(x[:200], y[:200], x[200:], trees=30, depth=2, min_leaf=5, step=0.1)
+    margin = log_odds(boost(x[:200], y[:200], trees=30, depth=2, min_leaf=5, step=0.1), x[200:])
     assert ((margin > 0) == (y[200:] > 0.5)).mean() > 0.95
 
 
-def test_permutation_test_small_p_on_planted_signal(spark, planted):
+@pytest.mark.parametrize("most", [20_000, 150])
+def test_permutation_test_small_p_on_planted_signal(spark, planted, most):
     train, test = planted.where("bucket < '2022-01-04'"), planted.where("bucket >= '2022-01-04'")
-    out = permutation_test(train, test, ["site", "bucket"], FEATURES, replicates=20, trees=20).collect()[0]
+    out = permutation_test(train, test, ["site", "bucket"], FEATURES, replicates=20, trees=20, max_train_rows=most).collect()[0]
     assert out.replicates == 20
     assert out.real_auc > 0.6
     assert out.p_value <= 0.1
@@ -103,3 +105,23 @@ def test_local_surrogate_gets_the_sign(spark, planted):
     weights = {(r.bin, r.feature): r.weight for r in out if r.feature == "viscosity"}
     assert weights[(3, "viscosity")] > 0
     assert weights[(0, "viscosity")] < 0
+
+
+def test_limits_by_prediction(spark):
+    rows = [("test", 0, 6.0), ("test", 0, 9.0), ("test", 1, 12.0), ("test", 1, None)]
+    out = model_jobs.limits_by_prediction(spark.createDataFrame(rows, "set_name string, prediction int, target double"))
+    found = {(r.prediction, r.limit): (r.tests, r.at_or_below, r.share) for r in out.collect()}
+    assert found[0, 7.0] == (2, 1, 0.5) and found[0, 9.0] == (2, 2, 1.0)
+    assert found[1, 11.0] == (1, 0, 0.0) and found[1, 13.0] == (1, 1, 1.0)
+    assert len(found) == 8
+
+
+def test_jobs_share_one_saved_model(spark, sf001, monkeypatch):
+    fits, fit = [], model_jobs.fit_quality_model
+    monkeypatch.setattr(model_jobs, "fit_quality_model", lambda sets: fits.append(1) or fit(sets))
+    report = {r.set_name: r for r in model_jobs.quality_model_report_job(spark, sf001).collect()}
+    errors = model_jobs.prediction_errors_job(spark, sf001).groupBy().agg(
+        F.count("*").alias("n"), F.avg((F.col("deviation") == 0).cast("double")).alias("right")).first()
+    assert len(fits) <= 1
+    assert errors.n == report["validation"].rows
+    assert errors.right == pytest.approx(report["validation"].accuracy)

@@ -14,6 +14,7 @@ from bondline.plans.converting import nearest_bucket_mean, unify_target
 from bondline.plans.features import run_counter
 from bondline.plans.weather import exposure_prefix, interval_exposure, upsample_daily
 from bondline.settings import StudyWindow
+from bondline.sources.store import commit
 
 DAY = dt.datetime(2022, 1, 1)
 
@@ -128,6 +129,35 @@ def test_roc_area_matches_pairwise_count(spark):
     assert got == pytest.approx(brute)
 
 
+def test_roc_running_sums_over_many_distinct_scores(spark):
+    scores = spark.range(4000).selectExpr("(id * 2654435761) % 4001 / 4001 AS score", "IF(id % 2 = 0, 'a', NULL) AS part", "CAST(id % 3 = 0 AS int) AS label")
+    rows = scores.toPandas()
+    got = {r.part: r.auc for r in ev.roc_area(scores, "score", by=["part"]).collect()}
+    for part, own in (("a", rows[rows.part == "a"]), (None, rows[rows.part.isna()])):
+        ranks, good = own.score.rank(), own.label == 1
+        area = (ranks[good].sum() - good.sum() * (good.sum() + 1) / 2) / (good.sum() * (~good).sum())
+        assert got[part] == pytest.approx(area)
+    points = ev.roc_points(scores.where("part = 'a'"), "score", by=["part"]).orderBy("fpr", "tpr").collect()
+    assert len(points) == 2001 and (points[-1].fpr, points[-1].tpr) == (1, 1)
+
+
+def test_resampling_strategies(spark):
+    df = spark.range(10).selectExpr("id", "CAST(id < 3 AS int) AS label")
+    sizes = {s: sa.undersample(df, ["id"], 1, strategy=s).count() for s in ("majority", "not minority", "not majority", "all")}
+    assert sizes == {"majority": 6, "not minority": 6, "not majority": 10, "all": 6}
+    sizes = {s: sa.oversample(df, ["id"], 1, strategy=s).count() for s in ("minority", "not minority", "not majority", "all")}
+    assert sizes == {"minority": 14, "not minority": 10, "not majority": 14, "all": 14}
+    with pytest.raises(ValueError):
+        sa.undersample(df, ["id"], 1, strategy="most")
+
+
+def test_partitioned_writes_make_few_files(spark, tmp_path):
+    rows = spark.range(0, 3000, 1, 30).selectExpr("id", "concat('S', id % 3) AS site")
+    path = commit(rows, str(tmp_path / "table"), ("site",))
+    assert spark.read.parquet(path).count() == 3000
+    assert all(len(list(folder.glob("*.parquet"))) <= 2 for folder in (tmp_path / "table").glob("v=*/site=*"))
+
+
 def test_ordered_split_last_tenth(spark):
     df = spark.createDataFrame([("S", at(15 * i)) for i in range(11)], "site string, bucket timestamp_ntz")
     got = pr.ordered_positions(df, ["bucket", "site"]).orderBy("position").collect()
