@@ -1,26 +1,29 @@
 """Quality rules: counts of bad signs in a text, and perplexity bands per language.
 
-The perplexity comes from a modified Kneser-Ney model over byte n-grams. Spark counts the n-grams of
-all documents; the model is held in sorted arrays of packed n-grams, so that a whole batch is looked up
-at once. A document whose perplexity is far outside that of its language is rejected: too high is
-noise, too low is filler.
+The perplexity comes from a modified Kneser-Ney model over byte n-grams. The model is a table of all
+n-grams of all documents, whatever its size. Documents are dealt into parts; each part's n-grams are
+joined with the model, so that a task holds only what its own texts need. A document whose perplexity is
+far outside that of its language is rejected: too high is noise, too low is filler.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondline.llm.tables import read_table, stored
 from bondline.llm.words import LOWER, Words, byte_hashes, covered, find_words, mixed, span_hashes, text_runs, windows
 
 ORDER = 5
-#: The model keeps at most this many n-grams of the highest order; rarer ones fall back to lower orders.
-MAX_NGRAMS = 4_000_000
+#: A task that counts n-grams passes on its sums when it holds more than this many.
+HELD_NGRAMS = 4_000_000
+#: Bytes of text that are scored together, about.
+PART_BYTES = 1 << 23
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 #: Letters in lower case, digits as one, white space as one.
 FOLDED = LOWER.copy()
@@ -56,7 +59,7 @@ def count_ngrams(docs: DataFrame, text: str = "text") -> DataFrame:
                 added = np.zeros(len(together), np.int64)
                 np.add.at(added, where, np.concatenate([counts, times]))
                 keys, counts = together, added
-                if len(keys) > MAX_NGRAMS:
+                if len(keys) > HELD_NGRAMS:
                     yield result()
                     keys, counts = keys[:0], counts[:0]
         yield result()
@@ -64,62 +67,50 @@ def count_ngrams(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(text).mapInArrow(run, "ngram long, count long").groupBy("ngram").agg(F.sum("count").alias("count"))
 
 
-class KneserNey:
-    """Interpolated modified Kneser-Ney: for each order, sorted n-grams with their log probabilities,
-    and sorted contexts with the logarithm of what they leave to the order below."""
-
-    def __init__(self, ngrams: np.ndarray, counts: np.ndarray):
-        order = np.argsort(ngrams)
-        grams, counts = ngrams[order].astype(np.uint64), counts[order].astype(float)
-        raw = []
-        for n in range(ORDER, 0, -1):
-            raw.append((n, grams, counts))
-            # below the highest order, an n-gram counts as often as it has different bytes before it
-            grams, counts = np.unique(grams & np.uint64((1 << 8 * (n - 1)) - 1), return_counts=True)
-            counts = counts.astype(float)
-        self.levels: list[tuple] = []
-        for n, grams, counts in reversed(raw):
-            found = [float((counts == k).sum()) for k in (1, 2, 3, 4)]
-            share = found[0] / max(found[0] + 2 * found[1], 1)
-            cut = np.array([0.0] + [min(k, max(0.0, k - (k + 1) * share * found[k] / found[k - 1])) if found[k - 1] else 0.0 for k in (1, 2, 3)])
-            discount = cut[np.minimum(counts, 3).astype(int)]
-            contexts, where = np.unique(grams >> np.uint64(8), return_inverse=True)
-            total, left = np.bincount(where, counts), np.bincount(where, discount)
-            below = np.exp(self.log_probability(grams & np.uint64((1 << 8 * (n - 1)) - 1))) if n > 1 else np.full(len(grams), 1 / 256)
-            probability = (counts - discount) / total[where] + left[where] / total[where] * below
-            self.levels.append((grams, np.log(np.maximum(probability, 1e-12)), contexts, np.log(np.maximum(left / total, 1e-6))))
-
-    def log_probability(self, grams: np.ndarray) -> np.ndarray:
-        """Of the last byte of each n-gram after the others, by the orders built so far."""
-        result, open_ = np.zeros(len(grams)), np.arange(len(grams))
-        for n in range(len(self.levels), 0, -1):
-            known, probability, contexts, left = self.levels[n - 1]
-            grams = grams & np.uint64((1 << 8 * n) - 1)
-            at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-            hit = known[at] == grams
-            result[open_[hit]] += probability[at[hit]]
-            open_, grams = open_[~hit], grams[~hit]
-            if not len(open_):
-                return result
-            context = grams >> np.uint64(8)
-            at = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
-            result[open_] += np.where(contexts[at] == context, left[at], 0.0)
-        result[open_] += np.log(1 / 256)
-        return result
-
-
-def fit_model(docs: DataFrame, text: str = "text") -> KneserNey | None:
-    """The model of all ``docs``; None if there is no text."""
-    counted = stored(count_ngrams(docs, text))
-    sizes = counted.groupBy(F.least("count", F.lit(1 << 20)).alias("count")).agg(F.count("*").alias("n")).collect()
-    kept, least = 0, 1
-    for row in sorted(sizes, reverse=True):
-        kept += row["n"]
-        if kept > MAX_NGRAMS:
-            least = row["count"] + 1
-            break
-    table = counted.where(F.col("count") >= least).toArrow()
-    return KneserNey(table["ngram"].to_numpy(), table["count"].to_numpy()) if len(table) else None
+def last_bytes(ngram: str, n: int) -> Column:
+    return F.col(ngram).bitwiseAND(F.lit((1 << 8 * n) - 1))
+
+
+class KneserNey(NamedTuple):
+    """Interpolated modified Kneser-Ney over all n-grams up to ``ORDER``."""
+
+    levels: DataFrame  # (n, ngram, count); below the highest order, the different bytes before an n-gram
+    discounts: dict[int, list[float]]  # by n, of counts 1, 2 and from 3 on
+    n_bytes: int
+
+    def probability(self, grams: DataFrame, n: int = ORDER) -> DataFrame:
+        """(ngram, probability) of the last byte after the others, for distinct ``grams`` of n bytes, known or not."""
+        if n == 0:
+            return grams.select("ngram", F.lit(1 / 256).alias("probability"))
+        once, twice, more = map(F.lit, self.discounts[n])
+        discount = F.when(F.col("count") == 1, once).when(F.col("count") == 2, twice).otherwise(more)
+        level = self.levels.where(F.col("n") == n).select("ngram", "count", discount.alias("discount"))
+        context = F.shiftright("ngram", 8).alias("context")
+        contexts = level.groupBy(context).agg(F.sum("count").alias("total"), F.sum("discount").alias("left"))
+        shorter = last_bytes("ngram", n - 1)
+        below = self.probability(grams.select(shorter.alias("ngram")).distinct(), n - 1)
+        below = below.select(F.col("ngram").alias("shorter"), F.col("probability").alias("below"))
+        found = grams.select("ngram", context, shorter.alias("shorter")).join(level, "ngram", "left")
+        found = found.join(contexts, "context", "left").join(below, "shorter")
+        own = F.coalesce(F.col("count") - F.col("discount"), F.lit(0.0))
+        return found.select("ngram", F.coalesce((own + F.col("left") * F.col("below")) / F.col("total"), "below").alias("probability"))
+
+
+def fit_model(docs: DataFrame, text: str = "text") -> KneserNey:
+    """The model of all ``docs``."""
+    level = stored(count_ngrams(docs, text))
+    levels = level.select(F.lit(ORDER).alias("n"), "ngram", "count")
+    for n in range(ORDER - 1, 0, -1):
+        level = level.groupBy(last_bytes("ngram", n).alias("ngram")).agg(F.count("*").alias("count"))
+        levels = levels.union(level.select(F.lit(n), "ngram", "count"))
+    levels = stored(levels)
+    sizes = levels.groupBy("n", F.least("count", F.lit(5)).alias("k")).agg(F.count("*").alias("size"), F.sum("count").alias("sum")).collect()
+    discounts = {}
+    for n in range(1, ORDER + 1):
+        found = [sum(r["size"] for r in sizes if (r["n"], r["k"]) == (n, k)) for k in (1, 2, 3, 4)]
+        share = found[0] / max(found[0] + 2 * found[1], 1)
+        discounts[n] = [min(float(k), max(0.0, k - (k + 1) * share * found[k] / found[k - 1])) if found[k - 1] else 0.0 for k in (1, 2, 3)]
+    return KneserNey(levels, discounts, sum(r["sum"] for r in sizes if r["n"] == ORDER))
 
 
 def per_text(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -158,30 +149,44 @@ def repeated_words(words: Words, width: int = 8) -> np.ndarray:
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def measure_texts(docs: DataFrame, model: KneserNey | None, keys: list[str], text: str = "text") -> DataFrame:
+def measure_texts(docs: DataFrame, model: KneserNey, keys: list[str], text: str = "text") -> DataFrame:
     """``keys`` of each row of ``docs``, the counts of its whole text, and ``surprise``: nats a byte.
 
-    Null texts count as empty; an empty text has no surprise. Other columns are ignored.
+    ``model`` is that of ``docs``, or of more documents. Null texts count as empty; an empty text has no
+    surprise. Other columns are ignored.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for words in find_words(batch.column(len(keys))):
+    names = [f"key{i}" for i in range(len(keys))]
+
+    def ngrams(part: pa.Table) -> pa.Table:
+        found = [np.unique(packed_ngrams(data, offsets)) for batch in part.to_batches() for _, data, offsets in text_runs(batch.column("text"))]
+        grams = np.unique(np.concatenate(found)).astype(np.int64)
+        return pa.table({"part": np.full(len(grams), part["part"][0].as_py()), "ngram": grams})
+
+    def measure(part: pa.Table, scored: pa.Table) -> pa.Table:
+        order = np.argsort(scored["ngram"].to_numpy())
+        known, scores = scored["ngram"].to_numpy()[order].astype(np.uint64), scored["score"].to_numpy()[order]
+        found = []
+        for batch in part.to_batches():
+            for words in find_words(batch.column("text")):
                 data, texts = words.data, words.texts
                 letters = ((data & 0xC0) != 0x80) & (np.isin(data, (32, *range(9, 14)), invert=True))
-                grams, where = np.unique(packed_ngrams(data, texts), return_inverse=True)
-                logs = model.log_probability(grams)[where] if len(grams) else np.zeros(0)
+                logs = scores[np.searchsorted(known, packed_ngrams(data, texts))] if len(data) else np.zeros(0)
                 surprise = -per_text(logs, texts) / np.maximum(np.diff(texts), 1)
                 found.append((np.diff(words.first), per_text(letters, texts), per_text(SYMBOLS[data], texts), repeated_lines(words), repeated_words(words), surprise, np.diff(texts) == 0))
-            columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0)] * 7
-            counts = [pa.array(c.astype(np.int64)) for c in columns[:5]]
-            surprise = pa.array(columns[5], mask=columns[6].astype(bool))
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keys)], *counts, surprise], [*keys, *MEASURES, "surprise"])
-
-    narrow = docs.select(*keys, text)
-    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in narrow.schema[: len(keys)])
-    return narrow.mapInArrow(run, f"{types}, {', '.join(f'{m} long' for m in MEASURES)}, surprise double")
+        columns = [np.concatenate(c) for c in zip(*found)]
+        counts = [pa.array(c.astype(np.int64)) for c in columns[:5]]
+        surprise = pa.array(columns[5], mask=columns[6].astype(bool))
+        return pa.table([*(part[name] for name in names), *counts, surprise], names=[*names, *MEASURES, "surprise"])
+
+    narrow = docs.select(*(F.col(k).alias(name) for k, name in zip(keys, names)), F.col(text).alias("text"))
+    types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in narrow.schema[: len(keys)])
+    part = F.pmod(F.xxhash64(*narrow.columns), F.lit(model.n_bytes // PART_BYTES + 1))
+    parts = narrow.withColumn("part", part)
+    known = model.levels.where(F.col("n") == ORDER).select("ngram")
+    scores = stored(model.probability(known).select("ngram", F.log("probability").alias("score")))
+    scored = parts.groupBy("part").applyInArrow(ngrams, "part long, ngram long").join(scores, "ngram")
+    measured = parts.groupBy("part").cogroup(scored.groupBy("part")).applyInArrow(measure, f"{types}, {', '.join(f'{m} long' for m in MEASURES)}, surprise double")
+    return measured.toDF(*keys, *MEASURES, "surprise")
 
 
 def judge(measured: DataFrame, width: float = 3.0) -> DataFrame:
