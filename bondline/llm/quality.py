@@ -189,15 +189,16 @@ def measure_texts(docs: DataFrame, model: KneserNey, keys: list[str], text: str
     return measured.toDF(*keys, *MEASURES, "surprise")
 
 
-def judge(measured: DataFrame, width: float = 3.0) -> DataFrame:
+def judge(measured: DataFrame, width: float = 4.0) -> DataFrame:
     """``measured`` with ``base_failed``, the band of its language (``low``, ``high``) and ``kept``.
 
-    A band reaches ``width`` times as far from the median as the 5th and 95th percentiles of those
-    documents of the language that pass the base rules. A null language has a band of its own.
+    A band reaches ``width`` times as far from the median as the quartiles of those documents of the
+    language that pass the base rules, so that a few per cent of noise among them don't move it. A null
+    language has a band of its own.
     """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     judged = measured.withColumn("base_failed", failed)
-    points = F.percentile_approx("surprise", F.array(F.lit(0.05), F.lit(0.5), F.lit(0.95)), F.lit(10_000))
+    points = F.percentile_approx("surprise", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(10_000))
     bands = judged.where("NOT base_failed").groupBy(F.col("lang").alias("band")).agg(points.alias("at"))
     low, middle, high = (F.col("at")[i] for i in range(3))
     bands = bands.select("band", (middle - width * (middle - low)).alias("low"), (middle + width * (high - middle)).alias("high"))
