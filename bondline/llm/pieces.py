@@ -204,7 +204,8 @@ def encode_documents(docs: DataFrame, path: str, size: int = CHUNK) -> DataFrame
     short = docs.where(F.coalesce(~long_ones, F.lit(True)))
     spaced = F.when(F.length("text") > 0, F.concat(F.lit(" "), "text")).otherwise("")
     whole = short.select("doc_id", F.lit(0).alias("chunk"), spaced.alias("text"))
-    chunks = stored(cut(docs.where(long_ones), size).repartition("copy", "chunk"))
+    # Stored before they are shuffled: a task that runs again draws other copy ids.
+    chunks = stored(cut(docs.where(long_ones), size)).repartition("copy", "chunk")
     moved = chunks.mapInPandas(matrices, "copy string, chunk int, width int, matrix array<double>, starts array<int>")
     moved = moved.groupBy("copy").applyInPandas(seams, "copy string, chunk int, from int, to int")
     start = F.when(F.col("from") < 0, F.expr("right(before, -from)")).otherwise("")

@@ -42,6 +42,13 @@ def test_mix_meets_targets(odd_documents):
     assert mixing.document_takes(odd_documents.limit(0)).count() == 0
 
 
+def test_chunks_are_stored_before_a_shuffle(odd_documents, model_file, monkeypatch):
+    plans, stored = [], pieces.stored
+    monkeypatch.setattr(pieces, "stored", lambda df: plans.append(df._jdf.queryExecution().toString()) or stored(df))
+    pieces.encode_documents(odd_documents, model_file, 5000)
+    assert len(plans) == 1 and "MapInPandas" in plans[0] and "Exchange" not in plans[0]
+
+
 def test_tokens_round_trip_in_chunks(odd_documents, model_file):
     texts = {r.doc_id: r.text or "" for r in odd_documents.collect()}
     for size in (5000, pieces.CHUNK):
