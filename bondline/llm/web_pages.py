@@ -26,14 +26,17 @@ SAMPLE, SAMPLE_CHARS = 240, 40_000
 PATH_SIZE, WORD_SIZE, HIDDEN = 64, 16, 24
 
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that hold nothing; a head counts as one, since its end may be left out and its contents have no text.
+VOID = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
 #: Elements that end an open one of the same name when they begin.
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|head|svg|iframe|select|textarea)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
+    r"|<title\b[^>]*+>.*?(?:</title\s*+>|(?=</head\b|<body\b)|\Z)"
+    r"|<(script|style|template|noscript|svg|iframe|select|textarea)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
     r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^<>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+)>"""
-    r"|<[!?][^<>]*+>",
+    r"|<[!?][^<>]*+>"
+    r"""|<(?:meta|link|base)\b(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+>""",
     re.DOTALL | re.IGNORECASE,
 )
 NAMED = re.compile(r"""\b(?:class|id|role)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++))""", re.IGNORECASE)
