@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import json
 import re
 from collections.abc import Iterator
@@ -32,8 +33,10 @@ SIGNED_TOKEN = re.compile(r"\b(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]
 ARMOURED_KEY = re.compile(
     r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----((?:\s*[A-Za-z-]++: [^\n]*+\n)*+[A-Za-z0-9+/=\s]++)-----END (?:[A-Z]+ )?PRIVATE KEY-----"
 )
-BASE64_RUN = re.compile(r"[A-Za-z0-9+/]{24,}={0,2}")
-HEX_RUN = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9a-f]{48,}|[0-9A-F]{48,})(?![0-9A-Fa-f])")
+# The shortest secret, such as token=abcdef, has 12 bytes.
+BASE64_RUN = re.compile(r"[A-Za-z0-9+/]{16,}={0,2}")
+HEX_RUN = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9a-f]{24,}|[0-9A-F]{24,})(?![0-9A-Fa-f])")
+CONTROL = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
 
 SPAN_SCHEMA = "array<struct<kind:string,start:int,end:int>>"
 
@@ -47,6 +50,15 @@ def unbase64(text: str) -> bytes:
         return b""
 
 
+def readable(data: bytes) -> str:
+    """``data`` as UTF-8 text, without characters cut off at its ends; empty when it is not text."""
+    try:
+        text = codecs.getincrementaldecoder("utf-8")().decode(data.lstrip(bytes(range(0x80, 0xC0))))
+    except UnicodeDecodeError:
+        return ""
+    return "" if CONTROL.search(text) else text
+
+
 def der_elements(data: bytes, start: int, end: int) -> list[tuple[int, int, int]] | None:
     """(tag, start, end) of the elements that fill ``data[start:end]`` exactly; None if they don't."""
     found = []
@@ -117,7 +129,7 @@ def confirmed_spans(text: str) -> list[tuple[str, int, int]]:
             data = decode(m[0])
             if is_private_key(data):
                 found.append(("key", *m.span()))
-            elif data.isascii() and data and base_spans(inner := data.decode("ascii")) and inner.isprintable():
+            elif base_spans(readable(data)):
                 found.append(("encoded", *m.span()))
     return found
 
