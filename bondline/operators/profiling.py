@@ -60,6 +60,22 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return long.withColumn("corr", F.when(F.col("corr").isNotNull(), clipped))
 
 
+def correlations(rows: DataFrame, by: Sequence[str], x: str, y: str, *more: Column) -> DataFrame:
+    """Rows and sample correlation of ``x`` and ``y`` per group, over rows that have both.
+
+    Co-moments are merged map-side, so a group of any size costs one row per task. ``corr`` is null with fewer
+    than two rows or a constant side. ``more`` are further aggregates over the same rows.
+    """
+    moments = {"_xy": F.regr_sxy(y, x), "_xx": F.regr_sxx(y, x), "_yy": F.regr_syy(y, x)}
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    sums = rows.where(F.col(x).isNotNull() & F.col(y).isNotNull()).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("rows"), varies.alias("_varies"), *(m.alias(n) for n, m in moments.items()), *more
+    )
+    corr = F.try_divide("_xy", F.sqrt("_xx") * F.sqrt("_yy"))
+    clipped = F.when(F.col("_varies"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr)))
+    return sums.withColumn("corr", clipped).drop("_varies", *moments)
+
+
 def histogram(df: DataFrame, col: str, edges: Sequence[float], by: str) -> DataFrame:
     """Counts per group over fixed bins, with shares and cumulative percent.
 

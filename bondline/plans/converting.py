@@ -9,6 +9,7 @@ window per site carries values forward.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -72,13 +73,15 @@ def site_spine(tables: PlantTables, window: StudyWindow = DEFAULT_WINDOW) -> Dat
     return time_spine(sites(tables), window)
 
 
-def process_means(tables: PlantTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
-    """Per (site, bucket) with readings: glue_flow, glue_temp, line_speed means."""
+def process_means(
+    tables: PlantTables, window: StudyWindow = DEFAULT_WINDOW, measures: Mapping[str, str] = PROCESS_MEASURES
+) -> DataFrame:
+    """Per (site, bucket) with readings: the mean of each of ``measures``."""
     readings = typed_readings(
         tables.process_readings, tables.tag_catalogue, "process", window,
-        lines=[CONVERTING_LINE], names=list(PROCESS_MEASURES.values()),
+        lines=[CONVERTING_LINE], names=list(measures.values()),
     )
-    return pivot_means(assign_bucket(readings), KEYS, "name", "value", PROCESS_MEASURES)
+    return pivot_means(assign_bucket(readings), KEYS, "name", "value", measures)
 
 
 def lab_bucket_summary(tables: PlantTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -178,22 +181,28 @@ def glue_passes(tables: PlantTables) -> DataFrame:
     return events_per_bucket(passes, ["site"], "ts", how="round")
 
 
-def converting_line_state(tables: PlantTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def converting_line_state(
+    tables: PlantTables,
+    window: StudyWindow = DEFAULT_WINDOW,
+    process: Mapping[str, str] = PROCESS_MEASURES,
+    side_measures: Sequence[str] = ("glue_solids",),
+) -> DataFrame:
     """Filled state of the converting line per (site, grid bucket).
 
-    Columns: glue_flow, glue_temp, line_speed, glue_solids, average_emboss,
+    Columns: those of ``process`` and ``side_measures``, average_emboss,
     minutes_since_clean, lot, target, target_stddev. Measures and the running
     lot are carried forward; target and its spread are not.
     """
     spine = site_spine(tables, window).withColumn("_grid", F.lit(True))
     lab = lab_bucket_summary(tables, window)
     target = bucket_target(lab).select(*KEYS, "target", "target_stddev")
-    side = nearest_bucket_mean(side_pivot_mean(tables), ["glue_solids"])
+    side = nearest_bucket_mean(side_pivot_mean(tables), side_measures)
+    measures = [*process, *side_measures, "average_emboss"]
     passes = glue_passes(tables).withColumnRenamed("event_ts", "_pass_ts")
     merged = merge_on_keys(
         [
             spine,
-            process_means(tables, window),
+            process_means(tables, window, process),
             lab.select(*KEYS, "average_emboss", "lot"),
             target,
             side,
@@ -202,13 +211,10 @@ def converting_line_state(tables: PlantTables, window: StudyWindow = DEFAULT_WIN
         KEYS,
         cluster_by=["site"],
     )
-    filled = forward_fill(
-        merged, ["site"], "bucket",
-        ["glue_flow", "glue_temp", "line_speed", "glue_solids", "average_emboss", "lot", "_pass_ts"],
-    )
+    filled = forward_fill(merged, ["site"], "bucket", [*measures, "lot", "_pass_ts"])
     return filled.where(F.col("_grid")).select(
         *KEYS,
-        "glue_flow", "glue_temp", "line_speed", "glue_solids", "average_emboss",
+        *measures,
         clamp_min(minutes_between("_pass_ts", "bucket")).alias("minutes_since_clean"),
         "lot", "target", "target_stddev",
     )

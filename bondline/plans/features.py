@@ -36,11 +36,13 @@ def tested_buckets(state: DataFrame) -> DataFrame:
     return state.where(F.col("target").isNotNull() & F.col("lot").isNotNull())
 
 
-def traced_pairs(tables: PlantTables, window: StudyWindow = DEFAULT_WINDOW, state: DataFrame | None = None) -> DataFrame:
+def traced_pairs(
+    tables: PlantTables, window: StudyWindow = DEFAULT_WINDOW, state: DataFrame | None = None, lots: DataFrame | None = None
+) -> DataFrame:
     """Every (tested bucket, lot record) pair with the bucket's converting-line state,
     the record's machine state and ``storage_minutes``; negative storage kept."""
     state = converting_line_state(tables, window) if state is None else state
-    lots = paper_machine_lot_state(tables, window=window)
+    lots = paper_machine_lot_state(tables, window=window) if lots is None else lots
     pairs = tested_buckets(state).join(lots, ["site", "lot"], "inner")
     return pairs.withColumn("storage_minutes", minutes_between("made_bucket", "bucket"))
 

@@ -9,6 +9,8 @@ many times a lot is recorded; records are joined back on the probe bucket.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +49,8 @@ PROCESS_MEASURES = {
 }
 # Lab measures of the paper machines: output column -> catalogue name.
 LAB_MEASURES = {"wet_burst": "Wet Burst", "caliper_a": "Caliper A Roll", "caliper_b": "Caliper B Roll"}
+# The measures of a machine's state, by the table that they are read from.
+MEASURES = {"process": PROCESS_MEASURES, "lab": LAB_MEASURES}
 # Historian series standing in for a process measure on one machine.
 HISTORIAN_SERIES = {"PM3.HBX_PRS.PV": ("PM3", "Headbox Pressure")}
 
@@ -101,15 +105,18 @@ def lot_log(tables: PlantTables, machines=PAPER_MACHINES, window: StudyWindow =
     return process.unionByName(side).where(F.col("lot").isNotNull())
 
 
-def machine_bucket_means(tables: PlantTables, machines=PAPER_MACHINES, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def machine_bucket_means(
+    tables: PlantTables, machines=PAPER_MACHINES, window: StudyWindow = DEFAULT_WINDOW,
+    measures: Mapping[str, Mapping[str, str]] = MEASURES,
+) -> DataFrame:
     """Per (site, machine, bucket) with readings: process, lab and historian means."""
     process = typed_readings(
         tables.process_readings, tables.tag_catalogue, "process", window, lines=machines,
-        names=list(PROCESS_MEASURES.values()),
+        names=list(measures["process"].values()),
     ).select("site", F.col("pl_desc").alias("machine"), "result_on", "name", "value")
     lab = typed_readings(
         tables.lab_readings, tables.tag_catalogue, "lab", window, lines=machines,
-        names=list(LAB_MEASURES.values()),
+        names=list(measures["lab"].values()),
     ).select("site", F.col("pl_desc").alias("machine"), "result_on", "name", "value")
     series = []
     for tag_name, (machine, name) in HISTORIAN_SERIES.items():
@@ -122,7 +129,7 @@ def machine_bucket_means(tables: PlantTables, machines=PAPER_MACHINES, window: S
     rows = process.unionByName(lab)
     for h in series:
         rows = rows.unionByName(h)
-    columns = {**PROCESS_MEASURES, **LAB_MEASURES}
+    columns = {**measures["process"], **measures["lab"]}
     aggs = [F.avg(F.when(F.col("name") == n, F.col("value"))).alias(c) for c, n in columns.items()]
     return assign_bucket(rows).groupBy(*MKEYS, "bucket").agg(*aggs)
 
@@ -153,26 +160,27 @@ def blade_life(tables: PlantTables, machines=PAPER_MACHINES, window: StudyWindow
     return minutes_since_events(machine_spine(tables, machines, window), blade_marks(tables, machines), MKEYS, clamp=False)
 
 
-def machine_series(tables: PlantTables, machines=PAPER_MACHINES, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def machine_series(
+    tables: PlantTables, machines=PAPER_MACHINES, window: StudyWindow = DEFAULT_WINDOW,
+    measures: Mapping[str, Mapping[str, str]] = MEASURES,
+) -> DataFrame:
     """Per (site, machine, bucket) with any reading or clock event: measure means and
     the latest creper change time and blade-change bucket placed there."""
-    means = machine_bucket_means(tables, machines, window)
+    means = machine_bucket_means(tables, machines, window, measures)
     clocks = (
         creper_changes(tables, machines).withColumnRenamed("event_ts", "_creper_ts")
         .unionByName(blade_marks(tables, machines).withColumnRenamed("event_ts", "_blade_ts"), allowMissingColumns=True)
     )
     series = means.unionByName(clocks, allowMissingColumns=True)
-    return series.groupBy(*MKEYS, "bucket").agg(*[F.max(c).alias(c) for c in MEASURE_COLUMNS + ["_creper_ts", "_blade_ts"]])
-
-
-MEASURE_COLUMNS = list(PROCESS_MEASURES) + list(LAB_MEASURES)
+    return series.groupBy(*MKEYS, "bucket").agg(*[F.max(c).alias(c) for c in series.columns if c not in (*MKEYS, "bucket")])
 
 
 def filled_state(series: DataFrame, probes: DataFrame) -> DataFrame:
     """Machine state at each probe bucket: measures carried forward, pct_unrefined and blade clocks."""
-    state = asof_latest(probes, series, MKEYS, MEASURE_COLUMNS + ["_creper_ts", "_blade_ts"])
+    carried = [c for c in series.columns if c not in (*MKEYS, "bucket")]
+    state = asof_latest(probes, series, MKEYS, carried)
     return state.select(
-        *MKEYS, "bucket", *MEASURE_COLUMNS,
+        *MKEYS, "bucket", *[c for c in carried if not c.startswith("_")],
         (100 - F.col("pct_refined") - F.col("pct_broke")).alias("pct_unrefined"),
         clamp_min(minutes_between("_creper_ts", "bucket")).alias("minutes_since_creper_change"),
         minutes_between("_blade_ts", "bucket").alias("blade_life_minutes"),
@@ -185,11 +193,15 @@ def machine_state_grid(tables: PlantTables, machines=PAPER_MACHINES, window: Stu
 
 
 def paper_machine_lot_state(
-    tables: PlantTables, machines=PAPER_MACHINES, window: StudyWindow = DEFAULT_WINDOW, extra=("pct_euc",)
+    tables: PlantTables, machines=PAPER_MACHINES, window: StudyWindow = DEFAULT_WINDOW, extra=("pct_euc",),
+    measures: Mapping[str, Mapping[str, str]] = MEASURES,
 ) -> DataFrame:
-    """Every lot record with its machine's filled state and blade clocks at the made bucket."""
+    """Every lot record with its machine's filled state and blade clocks at the made bucket.
+
+    ``extra`` names the columns of ``measures`` to return besides ``STATE_COLUMNS``.
+    """
     lots = lot_log(tables, machines, window)
     probes = lots.select(*MKEYS, F.col("made_bucket").alias("bucket"))
-    state = filled_state(machine_series(tables, machines, window), probes).withColumnRenamed("bucket", "made_bucket")
+    state = filled_state(machine_series(tables, machines, window, measures), probes).withColumnRenamed("bucket", "made_bucket")
     joined = lots.join(state, [*MKEYS, "made_bucket"], "left")
     return joined.select(*MKEYS, "lot", "made_bucket", "origin", "reading_id", "prod_code", *STATE_COLUMNS, *extra)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bondline.operators import evaluation as ev
@@ -18,7 +19,7 @@ from bondline.operators.neighbours import exact_knn
 from bondline.operators.permutation import permutation_test
 from bondline.plans.feature_jobs import feature_rows, find_cases, ordered_split, row_at, split_sets, training_rows
 from bondline.session import warehouse_dir
-from bondline.settings import BAND_HI, BAND_LO, MODEL_FEATURES
+from bondline.settings import BAND_HI, BAND_LO, DEFAULT_WINDOW, MODEL_FEATURES, QUALITY_LIMIT, VALIDATION_CUTOFF
 from bondline.sources.store import commit, commit_and_read, content_identity, dataset_folder, mark_done, read_marker
 
 KEYS = ["site", "bucket"]
@@ -117,6 +118,57 @@ def limits_by_prediction_job(spark: SparkSession, root: str) -> DataFrame:
     return limits_by_prediction(scored_sets(spark, root))
 
 
+def predicted_limit_bands(scored: DataFrame, limits=PREDICTION_LIMITS) -> DataFrame:
+    """Per set, month and band of measured strength: tests, and how many were predicted bad and good.
+
+    Bands run from limit to limit. Tests at a limit belong to the band above it below the quality limit, and to
+    the band under it from there on, so that every band holds good or bad tests only. Empty bands have rows.
+    """
+    names = [f"below_{limits[0]}", *(f"{a}_to_{b}" for a, b in zip(limits, limits[1:])), f"above_{limits[-1]}"]
+    passed = [F.col("target") >= x if x < QUALITY_LIMIT else F.col("target") > x for x in limits]
+    band = sum((p.cast("int") for p in passed), F.lit(0))
+    tests = scored.where("target IS NOT NULL").select(
+        "set_name", F.trunc(F.to_date("bucket"), "month").alias("month"), band.alias("place"), "prediction"
+    )
+    per_month = tests.groupBy("set_name", "month").agg(
+        F.array(*(F.struct(
+            F.lit(name).alias("band"),
+            F.count_if(F.col("place") == i).alias("rows"),
+            F.count_if((F.col("place") == i) & (F.col("prediction") == 0)).alias("predicted_bad"),
+            F.count_if((F.col("place") == i) & (F.col("prediction") == 1)).alias("predicted_good"),
+        ) for i, name in enumerate(names))).alias("bands")
+    )
+    return per_month.select("set_name", "month", F.inline("bands"))
+
+
+def predicted_limit_bands_job(spark: SparkSession, root: str) -> DataFrame:
+    """The classifier's calls against measured strength over time."""
+    return predicted_limit_bands(scored_sets(spark, root))
+
+
+def confusion_to_date(scored: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Confusion shares over all tests before each day from ``first`` to ``last``, borderline tests left out.
+
+    Tests are counted per day, and the running sums go over days only.
+    """
+    clear = pr.exclude_band(scored, "target", BAND_LO, BAND_HI)
+    cells = {f"_{label}{call}": F.count_if((F.col("label") == label) & (F.col("prediction") == call)) for label in (0, 1) for call in (0, 1)}
+    by_day = clear.groupBy(F.greatest(F.date_add(F.to_date("bucket"), 1), F.lit(first)).alias("before_day")).agg(*(c.alias(n) for n, c in cells.items()))
+    days = scored.sparkSession.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("before_day"))
+    upto = Window.orderBy("before_day")
+    sums = days.join(by_day, "before_day", "left").select("before_day", *(F.coalesce(F.sum(n).over(upto), F.lit(0)).alias(n) for n in cells))
+    bad, good = F.col("_00") + F.col("_01"), F.col("_10") + F.col("_11")
+    shares = {"tn_rate": ("_00", bad), "fp_rate": ("_01", bad), "fn_rate": ("_10", good), "tp_rate": ("_11", good)}
+    return sums.select("before_day", bad.alias("bad_rows"), good.alias("good_rows"), *(F.bround(F.try_divide(n, total), 2).alias(c) for c, (n, total) in shares.items()))
+
+
+def confusion_to_date_job(spark: SparkSession, root: str) -> DataFrame:
+    """How long the classifier stays reliable over the validation period."""
+    day = dt.timedelta(days=1)
+    scored = scored_sets(spark, root).where(F.col("set_name") == "validation")
+    return confusion_to_date(scored, VALIDATION_CUTOFF.date() + day, DEFAULT_WINDOW.end.date() + day)
+
+
 def model_attributions_job(spark: SparkSession, root: str) -> DataFrame:
     """Path-dependent tree Shapley contributions (log-odds) per development row and feature."""
     sets = quality_sets(spark, root)

@@ -7,9 +7,14 @@ push filters into the Parquet scan.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bondline.functions.timegrid import ts_lit
+
 PROCESS_READINGS = T.StructType([
     T.StructField("reading_id", T.LongType()),
     T.StructField("result_on", T.TimestampNTZType()),
@@ -82,3 +87,18 @@ class PlantTables:
         if name in SCHEMAS:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+class TablesKnownAt(PlantTables):
+    """The raw tables without the readings that were entered at ``cutoff`` or later.
+
+    Tables without an entry time are whole.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, cutoff: dt.datetime):
+        super().__init__(spark, root)
+        self.cutoff = cutoff
+
+    def __getattr__(self, name: str) -> DataFrame:
+        table = super().__getattr__(name)
+        return table.where(F.col("entry_on") < ts_lit(self.cutoff)) if "entry_on" in table.columns else table
