@@ -1,6 +1,6 @@
 """Chat formatting: records of many layouts become canonical turns, then marked training text.
 
-A record's layout is recognised by a fingerprint: a hash of the nested paths of its fields.
+A record's layout is recognised by a fingerprint: a hash of the nested paths of the fields it uses.
 ``LAYOUTS`` maps each known layout to where its roles and texts are. Turns are marked with control
 strings; the same strings inside a text are escaped, so the format can be read back exactly.
 """
@@ -11,6 +11,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -60,13 +61,20 @@ def layout_paths(layout: tuple) -> set[str]:
 MAPPINGS = {fingerprint(layout_paths(layout)): (name, layout) for name, layout in LAYOUTS.items()}
 
 
+@lru_cache(maxsize=4096)
+def find_mapping(field_paths: frozenset[str]) -> tuple[str | None, tuple | None]:
+    """The mapping of the layout that uses most of a record's fields; other fields may stand beside them."""
+    used = [p for p in map(layout_paths, LAYOUTS.values()) if p <= field_paths]
+    return MAPPINGS[fingerprint(max(used, key=len))] if used else (None, None)
+
+
 def canonical_turns(record: str | None) -> tuple[str | None, list[tuple[str, str]]]:
     """(layout, [(role, text), ...]) of a JSON record; an unknown layout is None and has no turns."""
     try:
         value = json.loads(record or "null")
     except ValueError:
         return None, []
-    name, layout = MAPPINGS.get(fingerprint(paths(value)), (None, None))
+    name, layout = find_mapping(frozenset(paths(value)))
     if name is None:
         return None, []
     many, turns = layout

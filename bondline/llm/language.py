@@ -36,7 +36,8 @@ def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lan
     """
     passage = 1000
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    characters = F.sum(F.least(F.length("text"), F.lit(passage)))
+    distinct = F.approx_count_distinct(F.xxhash64("text"))  # copies teach nothing more
+    characters = distinct * F.avg(F.least(F.length("text"), F.lit(passage)))
     totals = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(characters.alias("n")).collect()}
     if not totals:
         return {}
@@ -66,7 +67,7 @@ def compressors(dictionaries: dict[str, bytes], level: int) -> dict[str, zstanda
 def classify(text: str | None, by_language: dict[str, zstandard.ZstdCompressor]) -> tuple[str, float]:
     """(language, how much smaller than the runner-up it compresses, from 0 to 1)."""
     data = letters(text or "")
-    if not data or not by_language:
+    if not by_language or not any(map(str.isalpha, data.decode())):
         return UNKNOWN, 0.0
     sizes = dict.fromkeys(by_language, 0)
     for at in range(0, len(data), BLOCK):
@@ -83,11 +84,13 @@ def identify_languages(
     text: str = "text",
     margin: float = 0.005,
     level: int = 6,
+    name: str = "language",
 ) -> DataFrame:
-    """``docs`` with the struct column ``language``: ``lang_pred``, ``score`` and ``accepted``.
+    """``docs`` with the struct column ``name``: ``lang_pred``, ``score`` and ``accepted``.
 
     The whole text decides. Without a letter in it, or without text, the language is ``und``. A score
-    under ``margin`` is not accepted. A column named ``language`` in ``docs`` is replaced.
+    under ``margin`` is not accepted. A column of that name in ``docs`` is replaced.
+    Repeated rows have equal results.
     """
 
     @F.pandas_udf("lang_pred string, score double, accepted boolean")
@@ -97,7 +100,8 @@ def identify_languages(
             found = pd.DataFrame([classify(t, by_language) for t in texts], columns=["lang_pred", "score"])
             yield found.assign(accepted=(found["lang_pred"] != UNKNOWN) & (found["score"] >= margin))
 
-    return docs.withColumn("language", predict(F.col(text)))
+    # Called non-deterministic, so that a filter on the result doesn't make Spark compute it twice.
+    return docs.withColumn(name, predict.asNondeterministic()(F.col(text)))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

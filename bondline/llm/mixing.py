@@ -55,16 +55,16 @@ def numbered_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(documents with ``size``, ``rank`` of their source and ``first`` word in it; sources with targets)."""
     part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("part")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
-    sized = stored(docs.select("doc_id", "source", part, size))
+    sized = stored(docs.select("doc_id", "source", part, size, F.monotonically_increasing_id().alias("row")))
     parts = sized.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
     targets = stored(source_targets(parts.groupBy("source").agg(F.sum("part_size").alias("source_size"))))
     earlier = W.partitionBy("source").orderBy("part").rowsBetween(W.unboundedPreceding, -1)
     offsets = parts.withColumn("offset", F.coalesce(F.sum("part_size").over(earlier), F.lit(0))).withColumnRenamed("source", "name")
     offsets = offsets.join(targets, F.col("name").eqNullSafe(F.col("source"))).drop("source", "part_size")
-    before = W.partitionBy("source", sized["part"]).orderBy("doc_id", "size").rowsBetween(W.unboundedPreceding, -1)
+    before = W.partitionBy("source", sized["part"]).orderBy("doc_id", "size", "row").rowsBetween(W.unboundedPreceding, -1)
     placed = sized.withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0)))
     joined = placed.join(offsets.withColumnRenamed("part", "its_part"), F.col("name").eqNullSafe(F.col("source")) & (F.col("part") == F.col("its_part")))
-    return joined.select("doc_id", "source", "size", "rank", (F.col("offset") + F.col("before")).alias("first"), "source_size", "target"), targets
+    return joined.select("row", "doc_id", "source", "size", "rank", (F.col("offset") + F.col("before")).alias("first"), "source_size", "target"), targets
 
 
 def slots(targets: DataFrame, seed: int = 0) -> DataFrame:
@@ -107,7 +107,8 @@ def document_takes(docs: DataFrame, seed: int = 0) -> DataFrame:
 
     ``takes`` lists (pass, from, to): the words from one position up to another, in one pass through the
     source. Null texts have no words; documents without words are never taken; a null source is a source
-    of its own. Other columns are ignored. The same rows and seed give the same mix.
+    of its own; repeated rows are documents of their own. Other columns are ignored. The same rows and seed
+    give the same mix.
     """
     placed, targets = numbered_documents(docs)
     last = F.greatest(F.col("first") + F.col("size") - 1, F.col("first"))
@@ -115,13 +116,13 @@ def document_takes(docs: DataFrame, seed: int = 0) -> DataFrame:
     start = F.greatest(F.col("first"), F.col("block") * BLOCK)
     end = F.least(F.col("first") + F.col("size"), F.col("block") * BLOCK + F.col("words"))
     take = F.when(F.col("words").isNotNull() & (end > start), F.struct("pass", (start - F.col("first")).alias("from"), (end - F.col("first")).alias("to")))
-    columns = ["doc_id", "source", "size", "source_size", "target", "first"]
+    columns = ["row", "doc_id", "source", "size", "source_size", "target", "first"]
     return (
         pieces.join(slots(targets, seed), ["rank", "block"], "left")
         .select(*columns, take.alias("take"))
         .groupBy(*columns)
         .agg(F.coalesce(F.sum(F.col("take.to") - F.col("take.from")), F.lit(0)).alias("taken"), F.array_sort(F.collect_list("take")).alias("takes"))
-        .drop("first")
+        .drop("row", "first")
     )
 
 

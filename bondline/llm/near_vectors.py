@@ -8,6 +8,7 @@ and cosines are then computed exactly, in double precision.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from bondline.llm.tables import read_table, stored
 
 #: Vectors that codebooks are fitted on, at most; vectors in a cell on average; codes of a codebook, at most.
 SAMPLE, CELL, CODES = 20_000, 48, 2048
+#: Cells that each vector visits at least; small tables have no more.
+LEAST_CELLS = 16
 #: Members of a grid row that one task holds; visitors are read as a stream.
 HELD = 20_000
 
@@ -80,7 +83,7 @@ def place(vectors: DataFrame, codebooks: list[np.ndarray], count: int, splits: d
 
     ``splits`` has the crowded grid rows: their members are dealt to several parts, which all get the visitors.
     """
-    schema = "row int, part int, visits boolean, id long, weight long, vector array<float>, cells array<int>"
+    schema = f"row int, part int, visits boolean, id long, weight long, vector {vectors.schema['vector'].dataType.simpleString()}, cells array<int>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -198,27 +201,33 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.98)
 
     Two vectors link when their cosine is ``cosine`` or more. ``recall`` is the share of links just at that
     threshold that the visited cells hold; closer ones are found more surely. Equal vectors are compared as
-    one and count as often as they occur. Null, empty and zero vectors, such with null or non-finite
-    components, and those of another length than most, link with nothing. Other columns are ignored.
+    one and count as often as they occur. Null, empty and zero vectors and such with null or non-finite
+    components link with nothing, and no others than those of their own length. Other columns are ignored.
     """
-    rows = vectors.select("vec_id", F.col("embedding").cast("array<float>").alias("vector"))
-    lengths = rows.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("n")).where("length > 1")
-    usual = lengths.orderBy(F.desc("n"), "length").first()
+    single = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
+    rows = vectors.select("vec_id", F.col("embedding").cast("array<float>" if single else "array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    usable = (F.size("vector") == (usual["length"] if usual else 0)) & finite & F.exists("vector", lambda x: x != 0)
-    distinct = rows.where(usable).groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("weight"))
-    distinct = stored(distinct)
+    usable = F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
+    size = F.when(usable, F.size("vector")).otherwise(0)
+    lengths = sorted(r["length"] for r in rows.select(size.alias("length")).distinct().collect())
+    linked = [link_equally_long(rows.where(size == length), length, cosine, recall) for length in lengths if length]
+    alone = rows.where(size == 0).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    return reduce(DataFrame.unionByName, linked, alone)
+
+
+def link_equally_long(rows: DataFrame, length: int, cosine: float, recall: float) -> DataFrame:
+    """``link_vectors`` for ``rows`` (vec_id, vector) of one ``length``, all finite and none zero."""
+    if length == 1:  # halves of a vector need a component each
+        rows = rows.withColumn("vector", F.concat("vector", F.transform("vector", lambda x: x * 0)))
+    distinct = stored(rows.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("weight")))
     total = distinct.count()
-    alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if not total:
-        return alone
     drawn = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, SAMPLE / total))
     sample = distinct.where(drawn).select("id", "vector").limit(2 * SAMPLE).toArrow().sort_by("id") if total > 1000 else distinct.select("id", "vector").toArrow().sort_by("id")
     points = unit(sample["vector"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(sample), -1))
     size = int(min(max(2, np.sqrt(total / CELL)), CODES, len(points)))
     half = points.shape[1] // 2
     codebooks = [fit_codebook(points[:, :half], size), fit_codebook(points[:, half:], size)]
-    count = cells_to_visit(points, codebooks, cosine, recall)
+    count = max(LEAST_CELLS, cells_to_visit(points, codebooks, cosine, recall))
     members = np.bincount(distances(points[:, :half], codebooks[0]).argmin(1), minlength=size) * total / len(points)
     splits = {row: int(np.ceil(n / HELD)) for row, n in enumerate(members) if n > HELD}
     found = stored(find_links(place(distinct, codebooks, count, splits), cosine))

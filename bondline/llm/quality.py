@@ -146,6 +146,8 @@ def repeated_words(words: Words, width: int = 8) -> np.ndarray:
     return per_text(covered(again, again + width, n_words), words.first)
 
 
+#: How far the quartiles of a band are from its median at least, as a share of it.
+LEAST_SPREAD = 0.01
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -192,16 +194,19 @@ def measure_texts(docs: DataFrame, model: KneserNey, keys: list[str], text: str
 def judge(measured: DataFrame, width: float = 4.0) -> DataFrame:
     """``measured`` with ``base_failed``, the band of its language (``low``, ``high``) and ``kept``.
 
-    A band reaches ``width`` times as far from the median as the quartiles of those documents of the
-    language that pass the base rules, so that a few per cent of noise among them don't move it. A null
-    language has a band of its own.
+    A band reaches ``width`` times as far from the median as the quartiles of those distinct texts of the
+    language that pass the base rules, so that neither a few per cent of noise nor many copies of one text
+    move it. Quartiles count as ``LEAST_SPREAD`` of the median away from it at least. A null language has a band
+    of its own.
     """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     judged = measured.withColumn("base_failed", failed)
     points = F.percentile_approx("surprise", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(10_000))
-    bands = judged.where("NOT base_failed").groupBy(F.col("lang").alias("band")).agg(points.alias("at"))
+    texts = judged.where("NOT base_failed").select("lang", "n_words", F.round("surprise", 9).alias("surprise")).distinct()
+    bands = texts.groupBy(F.col("lang").alias("band")).agg(points.alias("at"))
     low, middle, high = (F.col("at")[i] for i in range(3))
-    bands = bands.select("band", (middle - width * (middle - low)).alias("low"), (middle + width * (high - middle)).alias("high"))
+    least = LEAST_SPREAD * middle
+    bands = bands.select("band", (middle - width * F.greatest(middle - low, least)).alias("low"), (middle + width * F.greatest(high - middle, least)).alias("high"))
     within = F.coalesce(F.col("surprise").between(F.col("low"), F.col("high")), F.lit(True))
     return judged.join(bands, F.col("lang").eqNullSafe(F.col("band")), "left").drop("band").withColumn("kept", ~F.col("base_failed") & within)
 

@@ -29,7 +29,9 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-SIGNED_TOKEN = re.compile(r"\b(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+#: Parts of URL-safe base64 between dots; a signed token is three of them, the first from its header's start on.
+DOTTED = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]++(?:\.[A-Za-z0-9_-]*+)++")
+HEADER = re.compile(r"\beyJ[A-Za-z0-9_-]")
 ARMOURED_KEY = re.compile(
     r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----((?:\s*[A-Za-z-]++: [^\n]*+\n)*+[A-Za-z0-9+/=\s]++)-----END (?:[A-Z]+ )?PRIVATE KEY-----"
 )
@@ -112,6 +114,20 @@ def is_token_header(text: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
+def signed_tokens(text: str) -> Iterator[tuple[str, int, int]]:
+    """Signed tokens in ``text``. Each run of dotted parts is read once, however often a header seems to begin in it."""
+    for run in DOTTED.finditer(text) if "eyJ" in text else ():
+        at, free = run.start(), run.start()
+        parts = run[0].split(".")
+        for first, second, third in zip(parts, parts[1:], parts[2:]):
+            end = at + len(first)
+            header = HEADER.search(text, at, end) if second and at >= free else None
+            if header and is_token_header(text[header.start() : end]):
+                free = end + len(second) + len(third) + 2
+                yield "token", header.start(), free
+            at = end + 1
+
+
 def base_spans(text: str) -> list[tuple[str, int, int]]:
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 6]
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
@@ -119,18 +135,19 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def confirmed_spans(text: str) -> list[tuple[str, int, int]]:
-    found = [("token", *m.span()) for m in SIGNED_TOKEN.finditer(text) if is_token_header(m[1])]
+    found = [*signed_tokens(text)]
     for m in ARMOURED_KEY.finditer(text):
         body = re.sub(r"(?m)^\s*[A-Za-z-]+: .*$|\s", "", m[1])
         if is_private_key(unbase64(body)) or "ENCRYPTED" in m[0]:
             found.append(("key", *m.span()))
-    for pattern, decode in ((BASE64_RUN, unbase64), (HEX_RUN, lambda run: bytes.fromhex(run[: len(run) // 2 * 2]))):
+    for pattern, decode, starts in ((BASE64_RUN, unbase64, range(4)), (HEX_RUN, lambda run: bytes.fromhex(run[: len(run) // 2 * 2]), (0,))):
         for m in pattern.finditer(text):
-            data = decode(m[0])
-            if is_private_key(data):
-                found.append(("key", *m.span()))
-            elif base_spans(readable(data)):
-                found.append(("encoded", *m.span()))
+            for skipped in starts:  # up to three characters of a path may stand before what is encoded
+                data = decode(m[0][skipped:])
+                kind = "key" if is_private_key(data) else "encoded" if base_spans(readable(data)) else None
+                if kind:
+                    found.append((kind, m.start() + skipped, m.end()))
+                    break
     return found
 
 

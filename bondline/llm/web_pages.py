@@ -8,6 +8,7 @@ markup names the article, laid out anew in many ways.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -24,6 +25,8 @@ from bondline.llm.tables import read_table
 #: Pages to train on, at most, and their longest HTML.
 SAMPLE, SAMPLE_CHARS = 240, 40_000
 PATH_SIZE, WORD_SIZE, HIDDEN = 64, 16, 24
+#: Elements of a block's path that the labeller looks at, from the outermost on.
+PATH_DEPTH = 200
 
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that hold nothing; a head counts as one, since its end may be left out and its contents have no text.
@@ -64,12 +67,12 @@ class Block(NamedTuple):
 def read_blocks(html: str | None) -> list[Block]:
     """The leaf blocks of a page that have text, in order, white space as single spaces."""
     blocks, path, parts, linked, in_link, at = [], [], [], 0, 0, 0
-    html = html or ""
+    html, opened = html or "", Counter()
 
     def end_block() -> None:
         nonlocal linked
         if text := " ".join("".join(parts).split()):
-            blocks.append(Block(tuple(path), text, linked))
+            blocks.append(Block(tuple(path[:PATH_DEPTH]), text, linked))
         parts.clear()
         linked = 0
 
@@ -87,15 +90,18 @@ def read_blocks(html: str | None) -> list[Block]:
         elif tag:
             end_block()
             if m[2]:
-                where = next((i for i in range(len(path) - 1, max(-1, len(path) - 200), -1) if path[i][0] == tag), None)
-                if where is not None:
-                    del path[where:]
+                while opened[tag]:
+                    last = path.pop()[0]
+                    opened[last] -= 1
+                    if last == tag:
+                        break
             elif tag not in VOID:
                 if tag in SELF_ENDING and path and path[-1][0] == tag:
                     path.pop()
-                if len(path) < 200:
-                    names = " ".join(x for found in NAMED.findall(m[4]) for x in found).lower()
-                    path.append((tag, *dict.fromkeys(names.split())))
+                    opened[tag] -= 1
+                names = " ".join(x for found in NAMED.findall(m[4]) for x in found).lower()
+                path.append((tag, *dict.fromkeys(names.split())))
+                opened[tag] += 1
         elif m[1]:
             end_block()
     parts.append(unescape(html[at:]))
@@ -242,7 +248,7 @@ def element(name: str) -> tuple[str, ...]:
 def laid_out(articles: list[list[Block]], others: list[Block], draw: np.random.Generator) -> tuple[list[Block], list[bool]]:
     """A new page: an article in one of many wrappings, with other parts before, within and after it."""
     article = articles[draw.integers(len(articles))][:60]
-    outer = (("html",), ("body",)) + ((("div", str(draw.choice(["wrapper", "container", "page", "layout"]))),) if draw.random() < 0.4 else ())
+    outer = (("html",), ("body",)) + ((("div", *filter(None, [str(draw.choice(["", "wrapper", "container", "page", "layout"]))])),) if draw.random() < 0.4 else ())
     wrapping = outer + (element(draw.choice(ARTICLES)),)
     leaves = [b.path[-1:] if b.path[-1][0] in LEAVES[0].split() or draw.random() < 0.7 else tuple((t,) for t in draw.choice(LEAVES[1:]).split()) for b in article]
     blocks = [Block(wrapping + leaf, b.text, b.linked) for leaf, b in zip(leaves, article)]
@@ -263,8 +269,10 @@ def laid_out(articles: list[list[Block]], others: list[Block], draw: np.random.G
 
 def train_labeller(pages: DataFrame, html: str = "html") -> Labeller | None:
     """A labeller trained on at most ``SAMPLE`` pages; None if none of them has text."""
-    rows = pages.where(F.length(html) <= SAMPLE_CHARS).select(html).orderBy(F.xxhash64(html), html).limit(SAMPLE).collect()
-    read = [blocks for (page,) in rows if (blocks := read_blocks(page))]
+    texts = pages.where(F.length(html) <= SAMPLE_CHARS).select(F.col(html).alias("html"), F.xxhash64(html).alias("drawn"))
+    drawn = [r["drawn"] for r in texts.select("drawn").distinct().orderBy("drawn").limit(SAMPLE).collect()]
+    rows = texts.where(F.col("drawn").isin(drawn)).groupBy("drawn").agg(F.min("html").alias("html")).collect()  # only these pages reach the driver
+    read = [blocks for row in sorted(rows) if (blocks := read_blocks(row["html"]))]
     if not read:
         return None
     marked = [(blocks, [marked_article(b) for b in blocks]) for blocks in read]
