@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, root) and returns the documents it keeps, with the same columns; the last
 one returns tokens. Between stages the documents are written as Parquet and read again, so that a stage
-that fails can start from what the one before it left.
+that fails can start from what the one before it left. Rows are documents, repeated ones too, until near
+duplicates go; other columns are carried along, whatever their names. No documents give no documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,10 @@ from bondline.llm.tables import read_table, stored
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose language is certain; a missing ``lang`` is filled in."""
-    found = identify_languages(docs, learn_dictionaries(docs)).where("language.accepted")
-    return found.withColumn("lang", F.coalesce("lang", "language.lang_pred")).select(*docs.columns)
+    """Documents whose language is certain; a missing ``lang`` is filled in. Those without text go."""
+    found = "language" + "_" * max(map(len, docs.columns))  # a name that no column of docs has
+    sure = identify_languages(docs, learn_dictionaries(docs), name=found).where(f"{found}.accepted")
+    return sure.withColumn("lang", F.coalesce("lang", f"{found}.lang_pred")).select(*docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -29,8 +31,9 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, with a mark in place of every secret."""
-    return mask_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """All documents, with a mark in place of every secret; ``n_chars``, if there, counts the new text."""
+    masked = mask_secrets(docs)
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
