@@ -16,13 +16,13 @@ from bondline.settings import DEFAULT_WINDOW, HUMID_AVG_LIMIT, StudyWindow
 
 
 def parse_daily_weather(raw: DataFrame) -> DataFrame:
-    """One row per distinct parseable ``Date``: ``day, max_rh, avg_rh, min_rh``."""
-    return raw.dropDuplicates(["Date"]).select(
+    """One row per day that a ``Date`` names, however it is written: ``day, max_rh, avg_rh, min_rh``."""
+    return raw.select(
         parse_day("Date").alias("day"),
         to_number("Max").alias("max_rh"),
         to_number("Avg").alias("avg_rh"),
         to_number("Min").alias("min_rh"),
-    ).where(F.col("day").isNotNull())
+    ).where(F.col("day").isNotNull()).dropDuplicates(["day"])
 
 
 def rejected_weather_days(raw: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from bondline.operators.neighbours import exact_knn
 from bondline.operators.timeseries import events_per_bucket, forward_fill, minutes_since_events, time_spine
 from bondline.plans.converting import nearest_bucket_mean, unify_target
 from bondline.plans.features import run_counter
-from bondline.plans.weather import exposure_prefix, interval_exposure, upsample_daily
+from bondline.plans.feature_jobs import find_cases, row_at
+from bondline.plans.weather import exposure_prefix, interval_exposure, parse_daily_weather, upsample_daily
 from bondline.settings import StudyWindow
 from bondline.sources.store import commit
 
@@ -102,6 +103,21 @@ def test_upsample_inherits_missing_day(spark):
     assert (grid[-1].max_rh, grid[-1].avg_rh, grid[-1].min_rh) == (90.0, 60.0, 40.0)
 
 
+def test_a_day_written_in_two_ways_is_one_day(spark):
+    raw = spark.createDataFrame([("2022-01-01", "90", "70", "50"), (" 2022-01-01 ", "90", "70", "50"), ("soon", "1", "1", "1")], "Date string, Max string, Avg string, Min string")
+    assert [(r.day, r.max_rh) for r in parse_daily_weather(raw).collect()] == [(DAY.date(), 90.0)]
+
+
+def test_find_cases_and_row_at(spark):
+    # Made-up training rows: the first meets every condition, each other one misses one by its edge.
+    good = {"site": "S", "bucket": DAY, "position": 0, "target": 12.0, "label": 1, "target_stddev": 1.9, "viscosity": 0.23, "minutes_since_clean": 359.0, "storage_minutes": 11566.0, "pct_unrefined": 1.0, "average_emboss": 2.0}
+    edges = {"viscosity": 0.22, "minutes_since_clean": 360.0, "target_stddev": 2.0, "storage_minutes": 11565.0}
+    rows = [good] + [good | {"position": i + 1, name: edge} for i, (name, edge) in enumerate(edges.items())] + [good | {"position": 5, "viscosity": None}]
+    train = spark.createDataFrame(rows, ", ".join(f"{c} {'string' if c == 'site' else 'timestamp_ntz' if c == 'bucket' else 'int' if c in ('position', 'label') else 'double'}" for c in good))
+    assert [tuple(r) for r in find_cases(train).collect()] == [("S", DAY, 12.0, 1.9, 0.23, 359.0, 11566.0)]
+    assert [r.viscosity for r in row_at(train, 1).collect()] == [0.22] and row_at(train, 6).count() == 0
+
+
 def test_histogram_and_cumulative_percent(spark):
     df = spark.createDataFrame([("a", v) for v in [-1.0, 0.0, 5.0, 39.9, 40.0, 41.0]], "s string, target double")
     got = pr.histogram(df, "target", list(range(0, 45, 5)), "s").orderBy("edge").collect()
