@@ -9,7 +9,7 @@ per pair and then averaged per tested bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bondline.functions.timegrid import minutes_between, ts_lit
@@ -37,13 +37,17 @@ def tested_buckets(state: DataFrame) -> DataFrame:
 
 
 def traced_pairs(
-    tables: PlantTables, window: StudyWindow = DEFAULT_WINDOW, state: DataFrame | None = None, lots: DataFrame | None = None
+    tables: PlantTables, window: StudyWindow = DEFAULT_WINDOW, state: DataFrame | None = None, lots: DataFrame | None = None,
+    tested: bool = True,
 ) -> DataFrame:
     """Every (tested bucket, lot record) pair with the bucket's converting-line state,
-    the record's machine state and ``storage_minutes``; negative storage kept."""
+    the record's machine state and ``storage_minutes``; negative storage kept.
+
+    Without ``tested``, all buckets with a running lot are traced.
+    """
     state = converting_line_state(tables, window) if state is None else state
     lots = paper_machine_lot_state(tables, window=window) if lots is None else lots
-    pairs = tested_buckets(state).join(lots, ["site", "lot"], "inner")
+    pairs = (tested_buckets(state) if tested else state.where(F.col("lot").isNotNull())).join(lots, ["site", "lot"], "inner")
     return pairs.withColumn("storage_minutes", minutes_between("made_bucket", "bucket"))
 
 
@@ -55,6 +59,14 @@ def with_exposure(pairs: DataFrame, tables: PlantTables, window: StudyWindow = D
     return interval_exposure(pairs, weather_prefix(tables, window))
 
 
+def pct_unrefined() -> Column:
+    return 100 - F.col("pct_refined") - F.col("pct_broke")
+
+
+def viscosity() -> Column:
+    return F.try_divide(F.col("glue_flow") * F.col("glue_solids"), F.col("glue_temp"))
+
+
 def derived_features(pairs: DataFrame) -> DataFrame:
     """Per pair: pct_unrefined, wet_dry_strength, rolls_warm, viscosity, caliper_average, humidity.
 
@@ -62,10 +74,10 @@ def derived_features(pairs: DataFrame) -> DataFrame:
     """
     caliper_average = (F.col("caliper_a") + F.col("caliper_b")) / 2
     return pairs.withColumns({
-        "pct_unrefined": 100 - F.col("pct_refined") - F.col("pct_broke"),
+        "pct_unrefined": pct_unrefined(),
         "wet_dry_strength": F.try_divide(F.col("kymene"), F.col("cmc")),
         "rolls_warm": F.when(F.col("minutes_since_clean") > 20, 1).otherwise(0),
-        "viscosity": F.try_divide(F.col("glue_flow") * F.col("glue_solids"), F.col("glue_temp")),
+        "viscosity": viscosity(),
         "caliper_average": caliper_average,
         "humidity": F.col("exposure") * (caliper_average + F.col("wet_burst") + F.col("reel_moisture")) / 10000,
     })
@@ -83,18 +95,23 @@ def split_expr(bucket: str = "bucket", cutoff=VALIDATION_CUTOFF):
 
 def bond_feature_table(tables: PlantTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """One complete feature row per tested converting-line bucket."""
-    pairs = derived_features(with_exposure(traced_pairs(tables, window), tables, window))
+    per_bucket = bucket_features(traced_pairs(tables, window), tables, window)
+    return per_bucket.withColumns({"label": label_expr(), "split": split_expr()}).select(*FEATURE_TABLE_COLUMNS)
+
+
+def bucket_features(pairs: DataFrame, tables: PlantTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Features of traced ``pairs``, averaged per bucket over those that are complete and not made after their use."""
+    pairs = derived_features(with_exposure(pairs, tables, window))
     pairs = pairs.where(F.col("storage_minutes") >= 0).withColumn("humidity_exposure", F.col("humidity"))
     features = ["storage_minutes", "pct_unrefined", "viscosity", "average_emboss",
                 "minutes_since_clean", "humidity_exposure"]
     complete = pairs.dropna(subset=features)
-    per_bucket = complete.groupBy("site", "bucket").agg(
+    return complete.groupBy("site", "bucket").agg(
         F.first("target").alias("target"),
         F.first("target_stddev").alias("target_stddev"),
         *[F.avg(c).alias(c) for c in features],
         F.count(F.lit(1)).alias("pairs"),
     )
-    return per_bucket.withColumns({"label": label_expr(), "split": split_expr()}).select(*FEATURE_TABLE_COLUMNS)
 
 
 def run_counter(pairs: DataFrame, score: str = "score", keys=("site",), order=("bucket", "made_bucket", "machine", "lot"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -169,12 +170,16 @@ def confusion_to_date_job(spark: SparkSession, root: str) -> DataFrame:
     return confusion_to_date(scored, VALIDATION_CUTOFF.date() + day, DEFAULT_WINDOW.end.date() + day)
 
 
+def model_trees(spark: SparkSession, root: str, model: PipelineModel) -> list[tuple[float, mo.TreeNode]]:
+    """The model's trees with their weights, saved anew to be read with their row counts."""
+    return mo.read_trees(spark, model, commit(spark.range(0), model_folder(spark, root) + "/trees_marker") + "_trees")
+
+
 def model_attributions_job(spark: SparkSession, root: str) -> DataFrame:
     """Path-dependent tree Shapley contributions (log-odds) per development row and feature."""
     sets = quality_sets(spark, root)
     model = quality_model(spark, root, sets)
-    trees = mo.read_trees(spark, model, commit(spark.range(0), model_folder(spark, root) + "/trees_marker") + "_trees")
-    contrib, base = mo.shapley_columns(trees, FEATURES)
+    contrib, base = mo.shapley_columns(model_trees(spark, root, model), FEATURES)
     dev = sets.where(F.col("set_name").isin("train", "test"))
     wide = dev.select(*KEYS, *FEATURES, *[c.alias(f"_c_{f}") for c, f in zip(contrib, FEATURES)])
     pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"),
@@ -184,6 +189,48 @@ def model_attributions_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def rebalanced(train: DataFrame, seed: int = SAMPLING_SEED) -> dict[str, DataFrame]:
+    """The training rows as each way of rebalancing leaves them."""
+    tie = ["bucket", "site"]
+    return {
+        "none": train,
+        "oversample": sa.oversample(train, KEYS, seed),
+        "smote": sa.smote(train, KEYS, FEATURES, seed, tie=tie),
+        "tomek_majority": sa.remove_tomek_links(train, KEYS, FEATURES, tie=tie),
+        "undersample_majority": sa.undersample(train, KEYS, seed),
+        "undersample_not_majority": sa.undersample(train, KEYS, seed, strategy="not majority"),
+    }
+
+
+def resampling_comparison(sets: DataFrame, params: mo.BoostingParams = QUALITY_MODEL) -> DataFrame:
+    """What each way of rebalancing the training rows does to the classifier on later tests, which stay as they are.
+
+    One row per method and scored set, with the classes' counts in the method's training rows.
+    """
+    train = sets.where("set_name = 'train'").select(*KEYS, "label", *FEATURES).checkpoint()
+    later = sets.where("set_name != 'train'").select("set_name", "label", *FEATURES)
+    scored = []
+    for method, rows in rebalanced(train).items():
+        rows = rows.select("label", *FEATURES).checkpoint()
+        counts = sa.class_counts(rows)
+        found = mo.score(mo.fit(rows, FEATURES, params), later)
+        scored.append(found.select(
+            F.lit(method).alias("method"), "set_name", F.lit(counts.get(0, 0)).cast("long").alias("train_bad"),
+            F.lit(counts.get(1, 0)).cast("long").alias("train_good"), "label", "prediction", "p_good",
+        ))
+    stacked = reduce(DataFrame.unionByName, scored).checkpoint()
+    by = ["method", "set_name", "train_bad", "train_good"]
+    out = ev.accuracy(stacked, by=by)
+    for name, score in (("auc_hard", "prediction"), ("auc_score", "p_good")):
+        out = out.join(ev.roc_area(stacked, score, by=by).withColumnRenamed("auc", name), by, "left")
+    return out.select(*by, "rows", "accuracy", "auc_hard", "auc_score")
+
+
+def resampling_comparison_job(spark: SparkSession, root: str) -> DataFrame:
+    """Which way of rebalancing serves the quality model best."""
+    return resampling_comparison(quality_sets(spark, root))
+
+
 def permutation_significance_job(spark: SparkSession, root: str, replicates: int = 1000) -> DataFrame:
     """Share of label-shuffled refits whose test ROC area reaches the real one."""
     sets = quality_sets(spark, root)
