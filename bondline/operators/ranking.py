@@ -52,28 +52,36 @@ def exact_quantiles(
     """Exact quantiles with linear interpolation between order statistics, per group.
 
     For ``q``: ``h = q * (n - 1)`` and the result is ``x[floor h] + (h - floor h) *
-    (x[ceil h] - x[floor h])`` over the group's sorted non-null values. Values are
-    ranked with ``chunked_rank``; the chunks are approximate quantile ranges of
-    the group, so each window holds about ``n / chunks`` rows whatever the
-    distribution, and only the needed order statistics are then picked.
+    (x[ceil h] - x[floor h])`` over the group's sorted non-null values. Equal
+    values are counted first, so a frequent one is a single row from then on.
+    The counts are summed within ranges of values, which hold about equally many
+    distinct ones, and then between them; no window holds more than one range.
     ``by`` must name at least one grouping column.
     """
     by = list(by)
     data = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    probs = [i / chunks for i in range(1, chunks)]
-    bounds = data.groupBy(*by).agg(F.percentile_approx("_v", probs, 10000).alias("_b"))
+    counts = data.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    bounds = counts.groupBy(*by).agg(F.percentile_approx("_v", [i / chunks for i in range(1, chunks)], 10000).alias("_b"))
     # One row of boundaries per group: a few hundred numbers each, broadcast to the rows.
-    with_bounds = data.join(F.broadcast(bounds), by, "inner")
-    chunk = F.size(F.filter(F.col("_b"), lambda b: b < F.col("_v")))
-    ranked = chunked_rank(with_bounds.withColumn("_c", chunk).drop("_b"), ["_v"], F.col("_c"), by, "_r")
-    n = ranked.groupBy(*by).agg(F.max("_r_total").alias("_n"))
-    wanted = n.select(*by, "_n", F.explode(F.array(*[
-        F.struct(F.lit(name).alias("q"), (F.lit(q) * (F.col("_n") - 1)).alias("h")) for q, name in zip(qs, names)
-    ])).alias("_w")).select(*by, "_w.q", "_w.h")
-    picks = wanted.select(*by, "q", "h", F.explode(F.array(F.floor("h").cast("long"), F.ceil("h").cast("long"))).alias("_r")).distinct()
-    picked = picks.join(ranked.select(*by, "_r", "_v"), [*by, "_r"], "inner")
-    lo_hi = picked.groupBy(*by, "q", "h").agg(
-        F.min_by("_v", "_r").alias("_lo"), F.max_by("_v", "_r").alias("_hi")
+    placed = counts.join(F.broadcast(bounds), by, "inner")
+    placed = placed.withColumn("_chunk", F.size(F.filter("_b", lambda b: b < F.col("_v")))).drop("_b")
+    inside = Window.partitionBy(*by, "_chunk").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy(*by, "_chunk").agg(F.sum("_n").alias("_c")).select(
+        *by, "_chunk", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"), F.sum("_c").over(Window.partitionBy(*by)).alias("_total")
     )
-    result = lo_hi.withColumn("x", F.col("_lo") + (F.col("h") - F.floor("h")) * (F.col("_hi") - F.col("_lo")))
-    return result.groupBy(*by).pivot("q", list(names)).agg(F.first("x"))
+    # Each distinct value holds the 0-based ranks from _end - _n up to before _end.
+    held = placed.withColumn("_end", F.sum("_n").over(inside)).join(offsets, [*by, "_chunk"], "inner")
+    held = held.withColumn("_end", F.col("_end") + F.col("_offset"))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_end") - F.col("_n") <= rank) & (rank < F.col("_end")), F.col("_v")))
+
+    places = {name: F.lit(q) * (F.col("_total") - 1) for name, q in zip(names, qs)}
+    picked = held.groupBy(*by).agg(
+        F.first("_total").alias("_total"),
+        *(at(rounded(h)).alias(f"{side}_{name}") for name, h in places.items() for side, rounded in (("_lo", F.floor), ("_hi", F.ceil))),
+    )
+    return picked.select(*by, *(
+        (F.col(f"_lo_{name}") + (h - F.floor(h)) * (F.col(f"_hi_{name}") - F.col(f"_lo_{name}"))).alias(name) for name, h in places.items()
+    ))

@@ -1,5 +1,8 @@
 import datetime as dt
+import random
 import tempfile
+from itertools import combinations
+from math import factorial
 
 import numpy as np
 import pandas as pd
@@ -48,34 +51,39 @@ def test_model_beats_chance_and_attributions_add_up(spark, planted):
     assert check.s > check.z
 
 
-def test_shapley_matches_brute_force_on_one_tree(spark):
-    def leaf(value, cover):
-        return mo.TreeNode(prediction=value, cover=cover)
+@pytest.mark.parametrize("depth", [0, 1, 2, 4])
+def test_shapley_matches_brute_force(spark, depth):
+    """A made-up tree that splits some features more than once on a path."""
+    draw = random.Random(depth)
 
-    tree = mo.TreeNode(0.0, 10, 0, 0.5,
-                       mo.TreeNode(0.0, 6, 1, 0.5, leaf(1.0, 2), leaf(2.0, 4)),
-                       mo.TreeNode(0.0, 4, 2, 0.5, leaf(3.0, 1), leaf(5.0, 3)))
-    df = spark.createDataFrame([(0.2, 0.9, 0.1), (0.8, 0.1, 0.9)], "a double, b double, c double")
-    cols, base = mo.shapley_columns([(1.0, tree)], ["a", "b", "c"], scale=1.0)
-    got = df.select(*[c.alias(f"p{i}") for i, c in enumerate(cols)]).collect()
+    def grow(level, cover):
+        if level == 0 or cover < 2:
+            return mo.TreeNode(draw.uniform(-3, 3), cover)
+        left = draw.randint(1, cover - 1)
+        return mo.TreeNode(0.0, cover, draw.randrange(5), draw.random(), grow(level - 1, left), grow(level - 1, cover - left))
 
     def v(x, s, node):
         if node.feature is None:
             return node.prediction
         if node.feature in s:
             return v(x, s, node.left if x[node.feature] <= node.threshold else node.right)
-        tot = node.left.cover + node.right.cover
-        return (v(x, s, node.left) * node.left.cover + v(x, s, node.right) * node.right.cover) / tot
-
-    from itertools import combinations
-    from math import factorial
-    for row, x in zip(got, [(0.2, 0.9, 0.1), (0.8, 0.1, 0.9)]):
-        for i in range(3):
-            others = [j for j in range(3) if j != i]
-            phi = sum(factorial(k) * factorial(2 - k) / 6 * (v(x, set(s) | {i}, tree) - v(x, set(s), tree))
-                      for k in range(3) for s in combinations(others, k))
-            assert row[f"p{i}"] == pytest.approx(phi)
-    assert base == pytest.approx((1 * 2 + 2 * 4 + 3 * 1 + 5 * 3) / 10)
+        return (v(x, s, node.left) * node.left.cover + v(x, s, node.right) * node.right.cover) / node.cover
+
+    tree = grow(depth, 1000)
+    rows = [tuple(draw.random() for _ in range(5)) for _ in range(8)]
+    names = list("abcde")
+    cols, base = mo.shapley_columns([(0.5, tree), (0.5, tree)], names, scale=1.0)
+    got = spark.createDataFrame(rows, ", ".join(f"{n} double" for n in names)).select(*names, *(c.alias(f"p{i}") for i, c in enumerate(cols)))
+    assert base == pytest.approx(v(rows[0], set(), tree))
+    for row in got.collect():
+        x = row[:5]
+        for i in range(5):
+            others = [j for j in range(5) if j != i]
+            phi = sum(
+                factorial(k) * factorial(4 - k) / 120 * (v(x, {*s, i}, tree) - v(x, s, tree))
+                for k in range(5) for s in combinations(others, k)
+            )
+            assert row[f"p{i}"] == pytest.approx(phi, abs=1e-12)
 
 
 def test_numpy_boosting_learns_a_threshold():
@@ -107,6 +115,20 @@ def test_local_surrogate_gets_the_sign(spark, planted):
     assert weights[(0, "viscosity")] < 0
 
 
+def test_ridge_from_sums_equals_one_over_the_rows(spark):
+    rng = np.random.default_rng(3)
+    z = rng.integers(0, 2, (5000, 3)).astype(float)
+    y, w = 0.4 + z @ [0.2, -0.1, 0.0] + rng.normal(0, 0.05, 5000), rng.uniform(0.1, 1, 5000)
+    rows = spark.createDataFrame(pd.DataFrame({"one": 1.0, "a": z[:, 0], "b": z[:, 1], "c": z[:, 2], "y": y, "w": w}))
+    products = rows.agg(ex.weighted_products(["one", "a", "b", "c", "y"], "w").alias("p")).first().p
+    beta, intercept, r2 = ex.ridge_from_products(np.array(products), 3, 1.0)
+    zc, yc = z - np.average(z, 0, w), y - np.average(y, 0, w)
+    expected = np.linalg.solve((zc * w[:, None]).T @ zc + np.eye(3), (zc * w[:, None]).T @ yc)
+    assert beta == pytest.approx(expected, abs=1e-9)
+    assert intercept == pytest.approx(np.average(y, 0, w) - np.average(z, 0, w) @ expected, abs=1e-9)
+    assert r2 == pytest.approx(1 - (w * (yc - zc @ expected) ** 2).sum() / (w * yc**2).sum(), abs=1e-9)
+
+
 def test_limits_by_prediction(spark):
     rows = [("test", 0, 6.0), ("test", 0, 9.0), ("test", 1, 12.0), ("test", 1, None)]
     out = model_jobs.limits_by_prediction(spark.createDataFrame(rows, "set_name string, prediction int, target double"))

@@ -254,7 +254,8 @@ def test_exact_quantiles_match_numpy(spark):
     from bondline.operators.ranking import exact_quantiles
 
     rnd = np.random.default_rng(5)
-    values = {"a": rnd.exponential(size=997), "b": np.round(rnd.normal(size=40), 1), "c": np.array([3.0])}
+    values = {"a": rnd.exponential(size=997), "b": np.round(rnd.normal(size=40), 1), "c": np.array([3.0]),
+              "d": np.array([0.0] * 700 + [5.0] * 233 + [7.0, 8.0])}
     rows = [(g, float(v)) for g, vs in values.items() for v in vs] + [("a", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r.g: (r.q1, r.q2, r.q3) for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], ["q1", "q2", "q3"]).collect()}
