@@ -214,11 +214,8 @@ def encode_documents(docs: DataFrame, path: str, size: int = CHUNK) -> DataFrame
     return whole.unionByName(resolved).mapInPandas(encode, "doc_id long, chunk int, ids array<int>")
 
 
-def decode_documents(tokens: DataFrame, path: str) -> DataFrame:
-    """(doc_id, text) of ``tokens`` as ``encode_documents`` gives them; ids must be those of one row each.
-
-    A null text comes back empty; every other one as it was.
-    """
+def decoder(path: str):
+    """A column function from token ids to the bytes that they stand for. ``path`` is the model's file on the driver."""
     with open(path, "rb") as file:
         model = file.read()
 
@@ -228,13 +225,28 @@ def decode_documents(tokens: DataFrame, path: str) -> DataFrame:
         for ids in batches:
             yield ids.map(pieces.decode)
 
-    parts = tokens.select("doc_id", "chunk", decode("ids").alias("part"))
+    return decode
+
+
+def decode_documents(tokens: DataFrame, path: str) -> DataFrame:
+    """(doc_id, text) of ``tokens`` as ``encode_documents`` gives them; ids must be those of one row each.
+
+    A null text comes back empty; every other one as it was.
+    """
+    parts = tokens.select("doc_id", "chunk", decoder(path)("ids").alias("part"))
     joined = parts.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("chunk", "part"))).alias("parts"))
     text = F.aggregate("parts", F.lit(b""), lambda text, part: F.concat(text, part["part"]))
     return joined.select("doc_id", F.substring(text.cast("string"), 2, 2**31 - 1).alias("text"))
 
 
 def document_tokens(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Token ids of all documents, in chunks."""
-    tokens = encode_documents(read_table(spark, root, "documents"), model_path(folder))
-    return tokens.select("doc_id", "chunk", F.size("ids").alias("n_tokens"), "ids")
+    """Token ids of all documents, in chunks, with length and checksum of the text that they decode to.
+
+    The decoded text of a document's first chunk has one space before the document's own text.
+    """
+    path = model_path(folder)
+    tokens = encode_documents(read_table(spark, root, "documents"), path).withColumn("part", decoder(path)("ids"))
+    return tokens.select(
+        "doc_id", "chunk", F.size("ids").alias("n_tokens"), "ids",
+        F.length(F.col("part").cast("string")).cast("long").alias("decoded_chars"), F.crc32("part").alias("decoded_crc32"),
+    )

@@ -1,6 +1,7 @@
 """Mixing, tokens, joins and repeats against brute force, on made-up and sample documents."""
 
 import re
+import zlib
 from itertools import combinations
 
 import numpy as np
@@ -49,6 +50,18 @@ def test_chunks_are_stored_before_a_shuffle(odd_documents, model_file, monkeypat
     assert len(plans) == 1 and "MapInPandas" in plans[0] and "Exchange" not in plans[0]
 
 
+def test_tokens_decode_to_the_documents(spark, odd_documents, model_file, tmp_path):
+    odd_documents.write.parquet(str(tmp_path / "documents.parquet"))
+    found = pieces.document_tokens(spark, str(tmp_path)).toPandas().sort_values(["doc_id", "chunk"])
+    for row in odd_documents.collect():
+        parts, text = found[found["doc_id"] == row.doc_id], " " + row.text if row.text else ""
+        assert parts["decoded_chars"].sum() == len(text)
+        start = 0
+        for chars, checksum in zip(parts["decoded_chars"], parts["decoded_crc32"]):
+            assert checksum == zlib.crc32(text[start : start + chars].encode())
+            start += chars
+
+
 def test_tokens_round_trip_in_chunks(odd_documents, model_file):
     texts = {r.doc_id: r.text or "" for r in odd_documents.collect()}
     for size in (5000, pieces.CHUNK):
