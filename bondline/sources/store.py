@@ -19,6 +19,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bondline.sources.tables import SCHEMAS, table_path
+
 VERSION_PREFIX = "v="
 
 
@@ -35,12 +37,17 @@ def committed(spark: SparkSession, folder: str) -> bool:
 
 
 def content_identity(spark: SparkSession, root: str) -> str:
-    """A short name for the present content of a data set: its files' names, sizes and times."""
-    fs, folder = _fs(spark, root)
-    files, found = fs.listFiles(folder, True), []
-    while files.hasNext():
-        status = files.next()
-        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    """A short name for the present content of the plant tables in ``root``: their files' names, sizes and times.
+
+    Other tables beside them don't count.
+    """
+    found = []
+    for name in SCHEMAS:
+        fs, table = _fs(spark, table_path(root, name))
+        files = fs.listFiles(table, True) if fs.exists(table) else None
+        while files is not None and files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
     return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()[:12]
 
 

@@ -29,10 +29,11 @@ def test_landing_adds_only_new_readings(spark, tmp_path):
 
 def test_identity_follows_content(spark, tmp_path):
     path = str(tmp_path)
-    spark.range(5).write.parquet(f"{path}/a.parquet")
+    spark.range(5).write.parquet(f"{path}/historian.parquet")
     before = content_identity(spark, path)
+    spark.range(5).write.parquet(f"{path}/documents.parquet")
     assert content_identity(spark, path) == before
-    spark.range(6).write.mode("append").parquet(f"{path}/a.parquet")
+    spark.range(6).write.mode("append").parquet(f"{path}/historian.parquet")
     assert content_identity(spark, path) != before
 
 
