@@ -95,8 +95,12 @@ def split_expr(bucket: str = "bucket", cutoff=VALIDATION_CUTOFF):
 
 def bond_feature_table(tables: PlantTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """One complete feature row per tested converting-line bucket."""
-    per_bucket = bucket_features(traced_pairs(tables, window), tables, window)
-    return per_bucket.withColumns({"label": label_expr(), "split": split_expr()}).select(*FEATURE_TABLE_COLUMNS)
+    return labelled_tests(bucket_features(traced_pairs(tables, window), tables, window))
+
+
+def labelled_tests(per_bucket: DataFrame) -> DataFrame:
+    """The tested ones of ``per_bucket`` as rows of the feature table."""
+    return per_bucket.where(F.col("target").isNotNull()).withColumns({"label": label_expr(), "split": split_expr()}).select(*FEATURE_TABLE_COLUMNS)
 
 
 def bucket_features(pairs: DataFrame, tables: PlantTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
