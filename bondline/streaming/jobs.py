@@ -1,7 +1,7 @@
 """Streaming jobs over reading files that arrive in entry order.
 
 Each job lands the stored table as ordered files (``landing``), runs a file
-stream with one file per trigger until all available files are processed, and
+stream over a few batches of them until all available files are processed, and
 keeps its result in batch delta tables (``streaming.store``) written from
 ``foreachBatch``. The checkpoint records which files were processed; a
 restarted job resumes after the last committed batch and any replayed batch
@@ -22,7 +22,7 @@ from bondline.settings import CONVERTING_LINE, DEFAULT_WINDOW, NO_LOT_SENTINEL,
 from bondline.sources.catalogue import tag_names
 from bondline.sources.store import dataset_folder
 from bondline.sources.tables import LAB_READINGS, PROCESS_READINGS, PlantTables
-from bondline.streaming.landing import replay_into_landing
+from bondline.streaming.landing import files_per_batch, replay_into_landing
 from bondline.streaming.store import DeltaTable
 
 
@@ -41,7 +41,7 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def _file_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch(spark, folder)).parquet(folder)
 
 
 READING_DELTA = T.StructType([

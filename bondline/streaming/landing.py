@@ -1,8 +1,9 @@
 """Feeding a file stream from a stored table, in entry order.
 
-A backfill (or a test) replays a table into a landing folder as a sequence of
-files, one per range of ``entry_on``, written in order; a file-source stream
-with one file per trigger then sees the rows in the order they were entered.
+A backfill (or a test) replays a table into a landing folder in ranges of
+``entry_on``, written one after the other; a file-source stream then sees the
+ranges in the order they were entered. A large range is split into files of
+even size, so no task writes or reads a whole range.
 """
 
 from __future__ import annotations
@@ -13,8 +14,16 @@ from pyspark.sql import functions as F
 from bondline.sources.store import committed
 
 
-def replay_into_landing(df: DataFrame, folder: str, order_col: str = "entry_on", batches: int = 6) -> None:
-    """Writes the readings of ``df`` that ``folder`` lacks as up to ``batches`` files in ``order_col`` order.
+BATCHES = 6
+
+
+def files_per_batch(spark: SparkSession, folder: str, batches: int = BATCHES) -> int:
+    """How many landed files a micro-batch takes, so that all of them make up at most ``batches``."""
+    return max(1, -(-len(spark.read.parquet(folder).inputFiles()) // batches))
+
+
+def replay_into_landing(df: DataFrame, folder: str, order_col: str = "entry_on", batches: int = BATCHES) -> None:
+    """Writes the readings of ``df`` that ``folder`` lacks as up to ``batches`` ranges in ``order_col`` order.
 
     What an earlier call landed is recognised by ``reading_id``, so a table that has grown, or a
     call that was stopped, adds only what is missing.
@@ -30,4 +39,4 @@ def replay_into_landing(df: DataFrame, folder: str, order_col: str = "entry_on",
     groups = [months[i:i + size] for i in range(0, len(months), size)]
     for i, group in enumerate(groups):
         part = df.where(month.isin(group)) if i else df.where(month.isin(group) | F.col(order_col).isNull())
-        part.coalesce(1).write.mode("append").parquet(folder)
+        part.hint("rebalance").write.mode("append").parquet(folder)
