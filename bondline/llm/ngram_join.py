@@ -31,6 +31,8 @@ MISSED = 1e-12
 SKETCH = 64
 #: Members of a candidate group that are compared in one task; larger groups are compared in pairs of blocks.
 GROUP = 2000
+#: The most bits that mark texts to be compared, 16 MB.
+MARKS = 1 << 27
 #: The most widespread n-grams of a group, which are counted as bits.
 BITS = 1 << 14
 
@@ -399,6 +401,21 @@ def join_groups(members: DataFrame, width: int, percent: int) -> DataFrame:
     return paired.groupBy("cluster", "one", "other").applyInArrow(links, "u long, v long")
 
 
+def only_near(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without nearly all rows whose ``doc_id`` is not in ``ids``, dropped where they are read.
+
+    Ids are marked by their hashes in bitmaps of 16 bits an id, ``MARKS`` at most, which every task gets. A
+    join with ``ids`` then moves few other texts.
+    """
+    marks = min(MARKS, max(1 << 15, 1 << (16 * ids.count()).bit_length()))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(marks))
+    number, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bitmaps = ids.select(number.alias("_number"), bit.alias("_bit")).groupBy("_number").agg(F.bitmap_construct_agg("_bit").alias("_bitmap"))
+    byte = F.conv(F.hex(F.substring("_bitmap", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.pmod(F.floor(byte / F.pow(F.lit(2), bit % 8)), F.lit(2)) == 1
+    return docs.join(F.broadcast(bitmaps), number == F.col("_number")).where(marked).select(*docs.columns)
+
+
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id): the groups that links make of ``docs`` (doc_id, text).
 
@@ -426,7 +443,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     members = clusters.join(sizes, "component_id").select(
         F.col("node").alias("doc_id"), F.col("component_id").alias("cluster"), blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block")
     )
-    links = join_groups(docs.select("doc_id", "text").join(members, "doc_id"), width, percent)
+    texts = only_near(docs.select("doc_id", "text"), members.select("doc_id"))
+    links = join_groups(texts.join(members, "doc_id"), width, percent)
     found = connected_components(links.unionByName(copies))
     return rows.join(found, F.col("doc_id") == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
