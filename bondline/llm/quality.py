@@ -1,13 +1,14 @@
 """Quality rules: counts of bad signs in a text, and perplexity bands per language.
 
 The perplexity comes from a modified Kneser-Ney model over byte n-grams. The model is a table of all
-n-grams of all documents, whatever its size. Documents are dealt into parts; each part's n-grams are
+n-grams of all documents, whatever its size. Documents are packed into parts; each part's n-grams are
 joined with the model, so that a task holds only what its own texts need. A document whose perplexity is
 far outside that of its language is rejected: too high is noise, too low is filler.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,8 +23,8 @@ from bondline.llm.words import LOWER, Words, byte_hashes, covered, find_words, m
 ORDER = 5
 #: A task that counts n-grams passes on its sums when it holds more than this many.
 HELD_NGRAMS = 4_000_000
-#: Bytes of text that are scored together, about.
-PART_BYTES = 1 << 23
+#: Bytes of text that are scored together, about. Large parts have most n-grams in common, so fewer are moved.
+PART_BYTES = 1 << 24
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 #: Letters in lower case, digits as one, white space as one.
 FOLDED = LOWER.copy()
@@ -76,7 +77,6 @@ class KneserNey(NamedTuple):
 
     levels: DataFrame  # (n, ngram, count); below the highest order, the different bytes before an n-gram
     discounts: dict[int, list[float]]  # by n, of counts 1, 2 and from 3 on
-    n_bytes: int
 
     def probability(self, grams: DataFrame, n: int = ORDER) -> DataFrame:
         """(ngram, probability) of the last byte after the others, for distinct ``grams`` of n bytes, known or not."""
@@ -104,13 +104,13 @@ def fit_model(docs: DataFrame, text: str = "text") -> KneserNey:
         level = level.groupBy(last_bytes("ngram", n).alias("ngram")).agg(F.count("*").alias("count"))
         levels = levels.union(level.select(F.lit(n), "ngram", "count"))
     levels = stored(levels)
-    sizes = levels.groupBy("n", F.least("count", F.lit(5)).alias("k")).agg(F.count("*").alias("size"), F.sum("count").alias("sum")).collect()
+    sizes = levels.groupBy("n", F.least("count", F.lit(5)).alias("k")).agg(F.count("*").alias("size")).collect()
     discounts = {}
     for n in range(1, ORDER + 1):
         found = [sum(r["size"] for r in sizes if (r["n"], r["k"]) == (n, k)) for k in (1, 2, 3, 4)]
         share = found[0] / max(found[0] + 2 * found[1], 1)
         discounts[n] = [min(float(k), max(0.0, k - (k + 1) * share * found[k] / found[k - 1])) if found[k - 1] else 0.0 for k in (1, 2, 3)]
-    return KneserNey(levels, discounts, sum(r["sum"] for r in sizes if r["n"] == ORDER))
+    return KneserNey(levels, discounts)
 
 
 def per_text(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -146,6 +146,42 @@ def repeated_words(words: Words, width: int = 8) -> np.ndarray:
     return per_text(covered(again, again + width, n_words), words.first)
 
 
+def packed_rows(docs: DataFrame) -> DataFrame:
+    """(part, rows): the rows of ``docs`` as read, in compressed runs of about ``PART_BYTES`` of ``text``.
+
+    Texts move between tasks at a fraction of their size. A part is named by what it holds.
+    """
+
+    def pack(runs: list[pa.RecordBatch]) -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, runs[0].schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as out:
+            for run in runs:
+                out.write_batch(run)
+        rows = sink.getvalue().to_pybytes()
+        name = int.from_bytes(hashlib.blake2b(rows, digest_size=8).digest(), "little", signed=True)
+        return pa.RecordBatch.from_arrays([pa.array([name]), pa.array([rows], pa.binary())], ["part", "rows"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for rows, data, _ in text_runs(batch.column("text")):
+                held.append(batch.slice(rows.start, rows.stop - rows.start))
+                size += len(data)
+                if size >= PART_BYTES:
+                    yield pack(held)
+                    held, size = [], 0
+        if held:
+            yield pack(held)
+
+    return docs.mapInArrow(run, "part long, rows binary")
+
+
+def unpacked(part: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The rows of a part, as ``packed_rows`` took them."""
+    for rows in part["rows"]:
+        yield from pa.ipc.open_stream(rows.as_buffer())
+
+
 #: How far the quartiles of a band are from its median at least, as a share of it.
 LEAST_SPREAD = 0.01
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -160,15 +196,16 @@ def measure_texts(docs: DataFrame, model: KneserNey, keys: list[str], text: str
     names = [f"key{i}" for i in range(len(keys))]
 
     def ngrams(part: pa.Table) -> pa.Table:
-        found = [np.unique(packed_ngrams(data, offsets)) for batch in part.to_batches() for _, data, offsets in text_runs(batch.column("text"))]
+        found = [np.unique(packed_ngrams(data, offsets)) for batch in unpacked(part) for _, data, offsets in text_runs(batch.column("text"))]
         grams = np.unique(np.concatenate(found)).astype(np.int64)
         return pa.table({"part": np.full(len(grams), part["part"][0].as_py()), "ngram": grams})
 
     def measure(part: pa.Table, scored: pa.Table) -> pa.Table:
         order = np.argsort(scored["ngram"].to_numpy())
         known, scores = scored["ngram"].to_numpy()[order].astype(np.uint64), scored["score"].to_numpy()[order]
-        found = []
-        for batch in part.to_batches():
+        found, held = [], []
+        for batch in unpacked(part):
+            held.append(batch.select(names))
             for words in find_words(batch.column("text")):
                 data, texts = words.data, words.texts
                 letters = ((data & 0xC0) != 0x80) & (np.isin(data, (32, *range(9, 14)), invert=True))
@@ -178,12 +215,12 @@ def measure_texts(docs: DataFrame, model: KneserNey, keys: list[str], text: str
         columns = [np.concatenate(c) for c in zip(*found)]
         counts = [pa.array(c.astype(np.int64)) for c in columns[:5]]
         surprise = pa.array(columns[5], mask=columns[6].astype(bool))
-        return pa.table([*(part[name] for name in names), *counts, surprise], names=[*names, *MEASURES, "surprise"])
+        rows = pa.Table.from_batches(held)
+        return pa.table([*rows.columns, *counts, surprise], names=[*names, *MEASURES, "surprise"])
 
     narrow = docs.select(*(F.col(k).alias(name) for k, name in zip(keys, names)), F.col(text).alias("text"))
     types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in narrow.schema[: len(keys)])
-    part = F.pmod(F.xxhash64(*narrow.columns), F.lit(model.n_bytes // PART_BYTES + 1))
-    parts = narrow.withColumn("part", part)
+    parts = packed_rows(narrow)
     known = model.levels.where(F.col("n") == ORDER).select("ngram")
     scores = stored(model.probability(known).select("ngram", F.log("probability").alias("score")))
     scored = parts.groupBy("part").applyInArrow(ngrams, "part long, ngram long").join(scores, "ngram")
